@@ -1,0 +1,8 @@
+"""Streaming entry points.
+
+Every workload of this library reads finite tables and finishes: feature
+building, profiling and model fitting are batch jobs, and "the last N months"
+is a predicate on an offset column, not an event-time window.  This package is
+therefore empty; it exists so that an incremental scorer can be added beside
+the batch jobs without reshaping the package.
+"""
