@@ -337,3 +337,198 @@ def previous_application_features(spark: SparkSession, data_dir: str) -> DataFra
     """About 190 features and category shares per applicant from earlier applications."""
     from riskfold.plans import previous as pv
     return pv.previous_application_features(*_prev(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- instalments
+
+INSTALLMENT_ROW_DDL = (
+    "SK_ID_PREV bigint, SK_ID_CURR bigint, NUM_INSTALMENT_NUMBER int, DAYS_INSTALMENT double, "
+    "DAYS_ENTRY_PAYMENT double, AMT_INSTALMENT double, AMT_PAYMENT double, AMT_PAYMENT_GROUPED double, "
+    "PAYMENT_DIFFERENCE double, PAYMENT_RATIO double, PAID_OVER_AMOUNT double, PAID_OVER int, "
+    "DPD double, DBD double, LATE_PAYMENT int, LATE_PAYMENT_RATIO double, SIGNIFICANT_LATE_PAYMENT int, "
+    "DPD_7 int, DPD_15 int, INS_IS_DPD_UNDER_120 int, INS_IS_DPD_OVER_120 int")
+
+
+def installment_row_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shortfall, delay and lateness columns of every instalment payment."""
+    from riskfold.plans import installments as ins
+    return conform(ins.row_features(load(spark, data_dir, "installments_payments")), INSTALLMENT_ROW_DDL)
+
+
+def _ins_types(spec):
+    types = {}
+    for c, stats in spec.items():
+        for s in stats:
+            if s in ("size", "nunique"):
+                types[(c, s)] = "bigint"
+            elif s == "sum" and c in ("LATE_PAYMENT", "SIGNIFICANT_LATE_PAYMENT", "INS_IS_DPD_UNDER_120",
+                                      "INS_IS_DPD_OVER_120"):
+                types[(c, s)] = "bigint"
+    return types
+
+
+def installment_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per applicant: statistics of instalment payments and their derived columns."""
+    from riskfold.operators.aggregate import Segment
+    from riskfold.plans import installments as ins
+    from riskfold.plans.specs import INSTALLMENTS_AGG
+    df = ins.aggregates(ins.row_features(load(spark, data_dir, "installments_payments")),
+                        [Segment("INS_", INSTALLMENTS_AGG)])
+    return conform(df, "SK_ID_CURR bigint, " + _spec_ddl("INS_", INSTALLMENTS_AGG, _ins_types(INSTALLMENTS_AGG)))
+
+
+def installment_horizon_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per applicant: instalment statistics of loans still scheduled in the last 36 and 60 months."""
+    from riskfold.plans import installments as ins
+    from riskfold.plans.specs import INSTALLMENTS_TIME_AGG
+    df = ins.aggregates(ins.prepared(load(spark, data_dir, "installments_payments")), ins.horizon_segments())
+    types = _ins_types(INSTALLMENTS_TIME_AGG)
+    return conform(df, "SK_ID_CURR bigint, " + ", ".join(
+        _spec_ddl(f"INS_{h}M_", INSTALLMENTS_TIME_AGG, types) for h in ins.HORIZONS))
+
+
+def last_loan_installment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per applicant: delay and overpayment statistics of the loan with the newest instalment."""
+    from riskfold.plans import installments as ins
+    df = ins.last_loan(ins.row_features(ins.by_loan(load(spark, data_dir, "installments_payments"))))
+    return conform(df, "SK_ID_CURR bigint, LAST_LOAN_SK_ID_PREV bigint, LAST_LOAN_DPD_sum double, "
+                       "LAST_LOAN_DPD_mean double, LAST_LOAN_DPD_max double, LAST_LOAN_DPD_std double, "
+                       "LAST_LOAN_LATE_PAYMENT_count bigint, LAST_LOAN_LATE_PAYMENT_mean double, "
+                       "LAST_LOAN_PAID_OVER_AMOUNT_sum double, LAST_LOAN_PAID_OVER_AMOUNT_mean double, "
+                       "LAST_LOAN_PAID_OVER_AMOUNT_max double, LAST_LOAN_PAID_OVER_AMOUNT_min double, "
+                       "LAST_LOAN_PAID_OVER_AMOUNT_std double, LAST_LOAN_PAID_OVER_count bigint, "
+                       "LAST_LOAN_PAID_OVER_mean double")
+
+
+def installment_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About 96 features per applicant from instalment payments."""
+    from riskfold.plans import installments as ins
+    return ins.installment_features(load(spark, data_dir, "installments_payments"))
+
+
+# --------------------------------------------------------------------------- point-of-sale loans
+
+def pos_ewm_instalments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exponentially weighted running mean of each loan's term and remaining instalments."""
+    from riskfold.plans import pos_cash as pc
+    df = pc.with_smoothed(load(spark, data_dir, "pos_cash_balance"))
+    return conform(df, "SK_ID_PREV bigint, MONTHS_BALANCE int, CNT_INSTALMENT double, "
+                       "CNT_INSTALMENT_FUTURE double, EXP_CNT_INSTALMENT double, EXP_CNT_INSTALMENT_FUTURE double")
+
+
+def pos_ewm_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per applicant: latest smoothed term and remaining instalments across its loans."""
+    from riskfold.plans import pos_cash as pc
+    df = pc.with_smoothed(load(spark, data_dir, "pos_cash_balance"))
+    df = df.groupBy("SK_ID_CURR").agg(*pc.smoothed_last(df))
+    return conform(df, "SK_ID_CURR bigint, POS_EXP_CNT_INSTALMENT_LAST double, "
+                       "POS_EXP_CNT_INSTALMENT_FUTURE_LAST double")
+
+
+def pos_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per applicant: arrears, term and month statistics of loan snapshots."""
+    from riskfold.operators.aggregate import agg_columns
+    from riskfold.functions.arith import flag
+    from riskfold.plans.specs import POS_CASH_AGG
+    pos = load(spark, data_dir, "pos_cash_balance").withColumn("LATE_PAYMENT", flag(F.col("SK_DPD") > 0))
+    spec = {k: v for k, v in POS_CASH_AGG.items() if not k.startswith("EXP_")}
+    df = pos.groupBy("SK_ID_CURR").agg(*agg_columns(pos.columns, spec, "POS_"))
+    types = {("SK_ID_PREV", "nunique"): "bigint", ("MONTHS_BALANCE", "min"): "int",
+             ("MONTHS_BALANCE", "max"): "int", ("MONTHS_BALANCE", "size"): "bigint",
+             ("SK_DPD", "max"): "int", ("SK_DPD", "sum"): "bigint", ("SK_DPD_DEF", "max"): "int",
+             ("SK_DPD_DEF", "sum"): "bigint"}
+    return conform(df, "SK_ID_CURR bigint, " + _spec_ddl("POS_", spec, types))
+
+
+def pos_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per applicant: share of snapshot months in each contract status."""
+    from riskfold.operators.aggregate import category_shares_long
+    from riskfold.plans import pos_cash as pc
+    pos = load(spark, data_dir, "pos_cash_balance")
+    df = category_shares_long(pos, "SK_ID_CURR", ["NAME_CONTRACT_STATUS"],
+                              {"NAME_CONTRACT_STATUS": pc.status_vocabulary(pos)},
+                              names=("_c", "NAME_CONTRACT_STATUS", "share"))
+    return conform(df, "SK_ID_CURR bigint, NAME_CONTRACT_STATUS string, share double")
+
+
+def pos_loan_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per applicant: completion, early completion and remaining instalments summed over loans."""
+    from riskfold.plans import pos_cash as pc
+    df = pc.completion(pc.loan_summary(load(spark, data_dir, "pos_cash_balance")))
+    return conform(df, "SK_ID_CURR bigint, POS_LOAN_COMPLETED_MEAN double, POS_COMPLETED_BEFORE_MEAN double, "
+                       "POS_REMAINING_INSTALMENTS double, POS_REMAINING_INSTALMENTS_RATIO double")
+
+
+def pos_recent_loans_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per applicant: mean late-month count over its three most recently active loans."""
+    from riskfold.plans import pos_cash as pc
+    df = pc.recent_lateness(pc.loan_summary(load(spark, data_dir, "pos_cash_balance")))
+    return conform(df, "SK_ID_CURR bigint, LATE_PAYMENT_SUM double")
+
+
+def contract_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of per-applicant completed and past-due loan counts."""
+    from riskfold.plans import pos_cash as pc
+    df = pc.status_counts(load(spark, data_dir, "pos_cash_balance"))
+    return conform(df, "measure string, n int, applicants bigint, loans bigint")
+
+
+def top_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent completed-loan counts and nonzero past-due count."""
+    from riskfold.plans import pos_cash as pc
+    df = pc.top_status_counts(pc.status_counts(load(spark, data_dir, "pos_cash_balance")))
+    return conform(df, "measure string, rank int, n int, loans bigint, applicants bigint")
+
+
+def pos_cash_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About 23 features plus status shares per applicant from loan snapshots."""
+    from riskfold.plans import pos_cash as pc
+    return pc.pos_cash_features(load(spark, data_dir, "pos_cash_balance"))
+
+
+# --------------------------------------------------------------------------- credit cards
+
+def card_row_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Utilisation, drawing, minimum-payment and arrears ratios of every card snapshot."""
+    from riskfold.plans import credit_card as cc
+    df = cc.with_row_features(load(spark, data_dir, "credit_card_balance"))
+    return conform(df, "SK_ID_PREV bigint, SK_ID_CURR bigint, MONTHS_BALANCE int, LIMIT_USE double, "
+                       "PAYMENT_DIV_MIN double, LATE_PAYMENT int, DRAWING_LIMIT_RATIO double, "
+                       "AMT_DRAWING_SUM double, CNT_DRAWING_SUM double, BALANCE_LIMIT_RATIO double, "
+                       "MIN_PAYMENT_RATIO double, PAYMENT_MIN_DIFF double, MIN_PAYMENT_TOTAL_RATIO double, "
+                       "AMT_INTEREST_RECEIVABLE double, SK_DPD_RATIO double")
+
+
+def card_ewm_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per applicant: latest smoothed value of thirteen card series."""
+    from riskfold.plans import credit_card as cc
+    from riskfold.plans.specs import CARD_SMOOTHED_SERIES
+    df = cc.with_smoothed(cc.with_row_features(load(spark, data_dir, "credit_card_balance")))
+    df = df.groupBy("SK_ID_CURR").agg(*cc.ewm_last_columns())
+    return conform(df, "SK_ID_CURR bigint, " + ", ".join(f"CC_EXP_{s}_LAST double" for s in CARD_SMOOTHED_SERIES))
+
+
+def card_latest_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per applicant: mean and max of each card's balance in its newest month."""
+    from riskfold.plans import credit_card as cc
+    df = cc.latest_balance(load(spark, data_dir, "credit_card_balance"))
+    return conform(df, "SK_ID_CURR bigint, CC_LAST_AMT_BALANCE_MEAN double, CC_LAST_AMT_BALANCE_MAX double")
+
+
+def card_horizon_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per applicant: card statistics over cards with a snapshot in the last 12, 24 and 48 months."""
+    from riskfold.functions.arith import safe_name
+    from riskfold.plans import credit_card as cc
+    from riskfold.plans.specs import CREDIT_CARD_TIME_AGG
+    df = cc.prepared(load(spark, data_dir, "credit_card_balance"))
+    df = df.groupBy("SK_ID_CURR").agg(*cc.horizon_columns(df))
+    types = {("SK_DPD", "max"): "int", ("SK_DPD", "sum"): "bigint"}
+    ddl = ", ".join(f"INS_{h}M_{safe_name(c)}_{s.upper()} {types.get((c, s), 'double')}"
+                    for h in cc.HORIZONS for c, stats in CREDIT_CARD_TIME_AGG.items() for s in stats)
+    return conform(df, "SK_ID_CURR bigint, " + ddl)
+
+
+def credit_card_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About 122 features per applicant from card snapshots."""
+    from riskfold.plans import credit_card as cc
+    return cc.credit_card_features(load(spark, data_dir, "credit_card_balance"))
