@@ -532,3 +532,515 @@ def credit_card_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """About 122 features per applicant from card snapshots."""
     from riskfold.plans import credit_card as cc
     return cc.credit_card_features(load(spark, data_dir, "credit_card_balance"))
+
+
+# --------------------------------------------------------------------------- feature matrix
+
+def _credit_tables(spark, data_dir):
+    from riskfold.sources import CREDIT_TABLES
+    return {t: load(spark, data_dir, t) for t in CREDIT_TABLES}
+
+
+def cross_table_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratios of history aggregates to the applicant's current amounts and day offsets."""
+    from riskfold.plans import matrix
+    t = _credit_tables(spark, data_dir)
+    return matrix.cross_table_ratios(t["application_train"], t["application_test"], t["bureau"],
+                                     t["previous_application"], t["installments_payments"])
+
+
+def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide feature matrix as a lazy plan."""
+    from riskfold.plans import matrix
+    return matrix.feature_matrix(_credit_tables(spark, data_dir))
+
+
+def write_feature_matrix(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Build the feature matrix and write it (replacing an earlier copy) for modeling."""
+    from riskfold.sources import write_features
+    write_features(build_feature_matrix(spark, data_dir), out_path)
+
+
+def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide per-applicant feature table, materialised for modeling.
+
+    The plan is checkpointed to the cluster's shared checkpoint folder (or
+    persisted when none is configured), which both cuts its long lineage and
+    keeps it for the modeling steps.
+    """
+    from riskfold.session import cut_lineage
+    return cut_lineage(build_feature_matrix(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- profiling
+
+def _union(frames):
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, row count and non-null count of every column of the eight source tables."""
+    from riskfold.operators.profile import profile_schema as schema
+    t = _credit_tables(spark, data_dir)
+    return conform(_union([schema(df, name) for name, df in t.items()]),
+                   "table_name string, column_name string, data_type string, rows bigint, non_null bigint")
+
+
+def profile_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing count, percent and rank of every column with missing values."""
+    from riskfold.operators.profile import profile_missing as missing
+    t = _credit_tables(spark, data_dir)
+    return conform(_union([missing(df, name) for name, df in t.items()]),
+                   "table_name string, column_name string, missing bigint, percent double, rank int")
+
+
+def profile_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct counts of every column, with and without null as a value."""
+    from riskfold.operators.profile import profile_cardinality as card
+    t = _credit_tables(spark, data_dir)
+    return conform(_union([card(df, name) for name, df in t.items()]),
+                   "table_name string, column_name string, distinct bigint, distinct_with_null bigint")
+
+
+# Key subsets whose repetition the monthly tables are checked for.
+MONTHLY_KEYS = {
+    "bureau_balance": ["SK_ID_BUREAU", "MONTHS_BALANCE"],
+    "pos_cash_balance": ["SK_ID_PREV", "MONTHS_BALANCE"],
+    "credit_card_balance": ["SK_ID_PREV", "MONTHS_BALANCE"],
+    "installments_payments": ["SK_ID_PREV", "NUM_INSTALMENT_VERSION", "NUM_INSTALMENT_NUMBER"],
+}
+
+
+def monthly_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows repeating a whole row or a monthly key in the monthly history tables."""
+    from riskfold.operators.profile import count_duplicates
+    parts = []
+    for table, keys in MONTHLY_KEYS.items():
+        df = load(spark, data_dir, table)
+        for name, subset in (("all", None), (",".join(keys), keys)):
+            parts.append(count_duplicates(df, subset).select(
+                F.lit(table).alias("table_name"), F.lit(name).alias("subset_name"), "*"))
+    return conform(_union(parts), "table_name string, subset_name string, rows bigint, duplicates bigint, "
+                                  "groups bigint")
+
+
+def column_type_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Range and narrowest integer type of every integer column of the source tables."""
+    from riskfold.operators.clean import integer_ranges
+    rows = []
+    for name, df in _credit_tables(spark, data_dir).items():
+        rows += [(name, c, lo, hi, t) for c, lo, hi, t in integer_ranges(df)]
+    return spark.createDataFrame(rows, "table_name string, column_name string, min bigint, max bigint, "
+                                       "narrow_type string")
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """Shared output folder: the cluster's checkpoint folder, else the warehouse folder."""
+    from riskfold.session import checkpoint_dir
+    return checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+
+
+def ingest_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Read the eight tables with declared schemas, write typed copies, report what each holds.
+
+    A file lacking a declared column or storing it with another type fails the
+    job.  Copies are written in overwrite mode, so a rerun after a stop
+    replaces them.  The report is computed from the written copies.
+    """
+    import os
+    from riskfold.operators.profile import count_duplicates
+    from riskfold.sources import CREDIT_TABLES, read_table, table_path, table_schema, write_table
+    parts = []
+    for name in CREDIT_TABLES:
+        schema = table_schema(name)
+        df = read_table(spark, table_path(data_dir, name), schema=schema, nan_as_null=False)
+        target = os.path.join(out_dir, f"{name}.parquet")
+        write_table(df, target)
+        copy = spark.read.schema(schema).parquet(target)
+        keys = [c for c in copy.columns if c.startswith("SK_ID_")]
+        null_keys = F.count_if(F.greatest(*[F.col(k).isNull() for k in keys])) if len(keys) > 1 else \
+            F.count_if(F.col(keys[0]).isNull())
+        stats = copy.agg(F.count(F.lit(1)).alias("rows"), null_keys.alias("null_keys"))
+        dups = count_duplicates(copy).select(F.col("duplicates").alias("repeated_rows"))
+        r, d = stats.first(), dups.first()
+        parts.append((name, r["rows"], len(schema.fields), r["null_keys"], d["repeated_rows"]))
+    return spark.createDataFrame(parts, "table string, rows bigint, columns int, null_keys bigint, "
+                                        "repeated_rows bigint")
+
+
+def ingest_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed copies of the eight source tables in the shared folder, and their report."""
+    import os
+    return ingest_tables(spark, data_dir, os.path.join(shared_dir(spark), "typed_sources"))
+
+
+def _train(spark, data_dir):
+    return load(spark, data_dir, "application_train")
+
+
+def category_counts_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and percent of every text value of labelled applicants within each default class."""
+    from riskfold.operators.profile import text_columns, value_counts
+    train = _train(spark, data_dir)
+    df = value_counts(train, text_columns(train), by="TARGET")
+    return conform(df.withColumnRenamed("TARGET", "target"),
+                   "column_name string, value string, target int, count bigint, percent double")
+
+
+def category_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, share and default rate of every text value of labelled applicants."""
+    from riskfold.operators.profile import target_rate, text_columns
+    train = _train(spark, data_dir)
+    return conform(target_rate(train, text_columns(train), "TARGET"),
+                   "column_name string, value string, count bigint, share double, rate double, rank int")
+
+
+def organization_rare_lumped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Organisation type frequencies with types under 2% pooled as other."""
+    from riskfold.operators.profile import lump_rare
+    return conform(lump_rare(_train(spark, data_dir), "ORGANIZATION_TYPE"),
+                   "value string, count bigint, percent double")
+
+
+def numeric_summary_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, min, quartiles and max of every numeric column per default class."""
+    from riskfold.operators.profile import describe_numeric, numeric_columns
+    train = _train(spark, data_dir)
+    df = describe_numeric(train, numeric_columns(train, ["SK_ID_CURR", "TARGET"]), by="TARGET")
+    return conform(df.withColumnRenamed("TARGET", "target"),
+                   "column_name string, target int, count bigint, mean double, std double, min double, "
+                   "q25 double, median double, q75 double, max double")
+
+
+def amount_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty-bin histograms of income, credit, annuity and age per default class."""
+    from riskfold.operators.profile import histogram
+    cols = ["AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_ANNUITY", "DAYS_BIRTH"]
+    df = histogram(_train(spark, data_dir), cols, 50, by="TARGET")
+    return conform(df.withColumnRenamed("TARGET", "target"),
+                   "column_name string, target int, bin int, lower double, upper double, count bigint")
+
+
+def amount_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles, whiskers and outlier counts of applicant amounts per default class."""
+    from riskfold.operators.profile import box_stats
+    cols = ["AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_ANNUITY", "AMT_GOODS_PRICE"]
+    df = box_stats(_train(spark, data_dir), cols, by="TARGET")
+    return conform(df.withColumnRenamed("TARGET", "target"),
+                   "column_name string, target int, n bigint, q1 double, median double, q3 double, "
+                   "lower_whisker double, upper_whisker double, outliers bigint")
+
+
+def score_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian kernel density of each external score per default class."""
+    from riskfold.operators.profile import density
+    df = density(_train(spark, data_dir), ["EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3"], by="TARGET")
+    return conform(df.withColumnRenamed("TARGET", "target"),
+                   "column_name string, target int, point int, x double, density double")
+
+
+def age_ecdf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empirical distribution of applicant age in days, one row per distinct value."""
+    from riskfold.operators.profile import ecdf
+    return conform(ecdf(_train(spark, data_dir), "DAYS_BIRTH"),
+                   "value bigint, count bigint, first_position double, last_position double")
+
+
+def numeric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of numeric applicant columns, label included."""
+    from riskfold.operators.profile import correlation_matrix, numeric_columns
+    train = _train(spark, data_dir)
+    return conform(correlation_matrix(train, numeric_columns(train, ["SK_ID_CURR"])),
+                   "column_a string, column_b string, n bigint, r double")
+
+
+def previous_status_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-filled counts of earlier applications by contract type and status, with row percents."""
+    from riskfold.operators.profile import crosstab_percent
+    df = crosstab_percent(load(spark, data_dir, "previous_application"), "NAME_CONTRACT_TYPE",
+                          "NAME_CONTRACT_STATUS")
+    return conform(df.select(F.col("_r").alias("contract_type"), F.col("_c").alias("contract_status"),
+                             "count", "percent"),
+                   "contract_type string, contract_status string, count bigint, percent double")
+
+
+def age_band_default_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate and mean age in ten five-year age bands of labelled applicants."""
+    from riskfold.operators.profile import binned_means
+    train = _train(spark, data_dir)
+    age = -F.col("DAYS_BIRTH").cast("double") / 365
+    lower = F.when((age > 20) & (age <= 70), (F.ceil(age / 5) - 1) * 5)
+    df = binned_means(train, lower, list(range(20, 70, 5)),
+                      [("target_rate", F.col("TARGET").cast("double")), ("mean_age", age)])
+    return conform(df.select(F.col("bin").cast("double").alias("lower"), (F.col("bin") + 5).alias("upper"),
+                             "rows", "target_rate", "mean_age"),
+                   "lower double, upper double, rows bigint, target_rate double, mean_age double")
+
+
+def income_band_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean income, children and default rate in ten fixed income bands."""
+    from riskfold.operators.profile import binned_means
+    train = _train(spark, data_dir)
+    df = binned_means(train, app.income_band(), list(range(1, 11)), [
+        ("mean_income", F.col("AMT_INCOME_TOTAL")), ("mean_children", F.col("CNT_CHILDREN").cast("double")),
+        ("target_rate", F.col("TARGET").cast("double"))])
+    return conform(df.withColumnRenamed("bin", "band"),
+                   "band int, rows bigint, mean_income double, mean_children double, target_rate double")
+
+
+# Region and city mismatch flags profiled with the FLAG_ columns.
+REGION_FLAGS = ["REG_REGION_NOT_LIVE_REGION", "REG_REGION_NOT_WORK_REGION", "LIVE_REGION_NOT_WORK_REGION",
+                "REG_CITY_NOT_LIVE_CITY", "REG_CITY_NOT_WORK_CITY", "LIVE_CITY_NOT_WORK_CITY"]
+
+
+def flag_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percent of ones and zeros in every 0/1 flag column of labelled applicants."""
+    from riskfold.operators.profile import flag_prevalence as prevalence
+    train = _train(spark, data_dir)
+    cols = [f.name for f in train.schema.fields
+            if f.name.startswith("FLAG_") and f.dataType.simpleString() == "int"] + REGION_FLAGS
+    return conform(prevalence(train, cols), "column_name string, n bigint, percent_one double, "
+                                            "percent_zero double")
+
+
+def employment_sentinel_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per default class: applicants carrying the not-employed sentinel, and default rates."""
+    train = _train(spark, data_dir)
+    sentinel = F.col("DAYS_EMPLOYED") == 365243
+    y = F.col("TARGET").cast("double")
+    rates = train.agg(F.avg(F.when(sentinel, y)).alias("w"), F.avg(F.when(~sentinel, y)).alias("wo")).first()
+    df = train.groupBy(F.col("TARGET").alias("target")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(sentinel).alias("sentinel_rows"))
+    df = df.withColumns({"share": F.col("sentinel_rows") / F.col("rows"),
+                         "target_rate_with": F.lit(rates["w"]).cast("double"),
+                         "target_rate_without": F.lit(rates["wo"]).cast("double")})
+    return conform(df, "target int, rows bigint, sentinel_rows bigint, share double, "
+                       "target_rate_with double, target_rate_without double")
+
+
+def credit_goods_joint_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joint distribution of credit amount and goods price on a 30 x 30 grid per default class."""
+    from riskfold.operators.profile import joint_histogram
+    df = joint_histogram(_train(spark, data_dir), "AMT_CREDIT", "AMT_GOODS_PRICE", 30, by="TARGET")
+    return conform(df.withColumnRenamed("TARGET", "target"), "target int, x_bin int, y_bin int, count bigint")
+
+
+def previous_status_target_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate by earlier-application status, weighted by application rows."""
+    from riskfold.operators.relate import attach_label
+    prev = load(spark, data_dir, "previous_application").select("SK_ID_CURR", "NAME_CONTRACT_STATUS")
+    rows = attach_label(prev, _train(spark, data_dir), "SK_ID_CURR").where(
+        F.col("NAME_CONTRACT_STATUS").isNotNull())
+    g = rows.groupBy("NAME_CONTRACT_STATUS").agg(F.count(F.lit(1)).alias("rows"),
+                                                 F.avg(F.col("TARGET").cast("double")).alias("positive_rate"))
+    from pyspark.sql import Window
+    df = g.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy()))
+    return conform(df, "NAME_CONTRACT_STATUS string, rows bigint, share double, positive_rate double")
+
+
+def payment_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate percentiles of paid instalment amounts (rank error well under 0.1%)."""
+    probs = [0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99]
+    pays = load(spark, data_dir, "installments_payments").select("AMT_PAYMENT")
+    r = pays.agg(F.count("AMT_PAYMENT").alias("n"),
+                 F.percentile_approx("AMT_PAYMENT", probs, 10000).alias("q"))
+    df = r.select("n", F.posexplode("q").alias("i", "value")).select(
+        F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("i") + 1).alias("p"), "n", "value")
+    return conform(df, "p double, n bigint, value double")
+
+
+def label_profile_report(spark: SparkSession, data_dir: str, table: str = "previous_application") -> DataFrame:
+    """The analysts' profile of one source table after attaching the default label.
+
+    Long form (section, column_name, item, metric, value): column types and
+    non-null counts, missing shares, duplicate rows, numeric summaries,
+    category frequencies, and default rates per category weighted by child rows.
+    """
+    from riskfold.operators import profile as P
+    from riskfold.operators.relate import attach_label
+    df = load(spark, data_dir, table)
+    labels = _train(spark, data_dir)
+    if "SK_ID_CURR" in df.columns:
+        labelled = attach_label(df, labels, "SK_ID_CURR")
+    else:
+        bridge = load(spark, data_dir, "bureau").select("SK_ID_BUREAU", "SK_ID_CURR")
+        labelled = attach_label(df, labels, "SK_ID_CURR", bridge=bridge, bridge_key="SK_ID_BUREAU")
+    texts = P.text_columns(df)
+    nums = P.numeric_columns(df, [c for c in df.columns if c.startswith("SK_ID_")])
+    val = F.col("value").cast("double")
+    parts = [
+        P.profile_schema(df, table).select(F.lit("schema").alias("section"), "column_name",
+                                           F.col("data_type").alias("item"), F.lit("non_null").alias("metric"),
+                                           F.col("non_null").cast("double").alias("value")),
+        P.profile_missing(df, table).select(F.lit("missing").alias("section"), "column_name",
+                                            F.lit("").alias("item"), F.lit("percent").alias("metric"),
+                                            F.col("percent").alias("value")),
+        P.count_duplicates(df).select(F.lit("duplicates").alias("section"), F.lit("*").alias("column_name"),
+                                      F.lit("").alias("item"), F.lit("duplicates").alias("metric"),
+                                      F.col("duplicates").cast("double").alias("value")),
+    ]
+    if nums:
+        summary = P.describe_numeric(df, nums, exact=False)
+        stats = ["count", "mean", "std", "min", "q25", "median", "q75", "max"]
+        parts.append(summary.select(F.lit("numeric").alias("section"), "column_name", F.lit("").alias("item"),
+                                    F.explode(F.array(*[F.struct(F.lit(s).alias("metric"),
+                                                                 F.col(s).cast("double").alias("value"))
+                                                        for s in stats])).alias("e"))
+                     .select("section", "column_name", "item", "e.metric", "e.value"))
+    if texts:
+        vc = P.value_counts(df, texts)
+        parts.append(vc.select(F.lit("frequency").alias("section"), "column_name", F.col("value").alias("item"),
+                               F.lit("percent").alias("metric"), F.col("percent").alias("value")))
+        tr = P.target_rate(labelled, texts, "TARGET")
+        parts.append(tr.select(F.lit("default_rate").alias("section"), "column_name",
+                               F.col("value").alias("item"), F.lit("rate").alias("metric"),
+                               F.col("rate").alias("value")))
+    del val
+    return _union(parts)
+
+
+# --------------------------------------------------------------------------- modeling
+
+def _clip_frame(spark, data_dir):
+    from riskfold.operators import model as M
+    from riskfold.plans.modeling import AMOUNT_COLUMNS
+    train = _train(spark, data_dir)
+    both = _applicants(spark, data_dir)
+    return M, AMOUNT_COLUMNS, train, both
+
+
+def continuous_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applicant columns with more than 500 distinct values."""
+    from riskfold.operators.profile import profile_cardinality as card
+    both = _applicants(spark, data_dir)
+    df = card(both, "application", [c for c in both.columns if c != "SK_ID_CURR"])
+    return conform(df.where(F.col("distinct") > 500), "column_name string, distinct bigint")
+
+
+def clip_sigma(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight applicant columns clipped to 3 deviations around the labelled mean."""
+    M, cols, train, both = _clip_frame(spark, data_dir)
+    df = M.clip_sigma(both, M.clip_bounds(train, cols))
+    return conform(df, "SK_ID_CURR bigint, " + ", ".join(f"{c} double" for c in cols))
+
+
+def clip_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clip bounds and the percent of applicants at or past each bound."""
+    M, cols, train, both = _clip_frame(spark, data_dir)
+    return conform(M.clip_report(both, M.clip_bounds(train, cols)),
+                   "column_name string, lower double, upper double, pct_low double, pct_high double")
+
+
+def holdout_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Reproducible validation flag for about a quarter of labelled applicants."""
+    from riskfold.operators.model import holdout_flag
+    df = _train(spark, data_dir).select("SK_ID_CURR", holdout_flag("SK_ID_CURR", seed).alias("is_validation"))
+    return conform(df, "SK_ID_CURR bigint, is_validation boolean")
+
+
+def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing scores and amounts filled with the labelled applicants' medians."""
+    from riskfold.operators import model as M
+    from riskfold.plans.modeling import IMPUTED_COLUMNS
+    df = M.impute_median(_applicants(spark, data_dir), M.fit_medians(_train(spark, data_dir), IMPUTED_COLUMNS))
+    return conform(df, "SK_ID_CURR bigint, " + ", ".join(f"{c} double" for c in IMPUTED_COLUMNS))
+
+
+def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight applicant columns standardised by the labelled mean and population deviation."""
+    M, cols, train, both = _clip_frame(spark, data_dir)
+    df = M.standardize(both, M.fit_moments(train, cols))
+    return conform(df, "SK_ID_CURR bigint, " + ", ".join(f"{c} double" for c in cols))
+
+
+def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of an L2 logistic regression of default on standardised applicant columns."""
+    M, cols, train, _ = _clip_frame(spark, data_dir)
+    df = M.impute_median(train, M.fit_medians(train, cols))
+    df = M.standardize(df, M.fit_moments(df, cols)).withColumn("intercept", F.lit(1.0))
+    features = [*cols, "intercept"]
+    model = M.fit_logistic(df, features, "TARGET", C=0.01, fit_intercept=False)
+    coef = model.coefficients.toArray().tolist()
+    return spark.createDataFrame(list(zip(features, [float(c) for c in coef])),
+                                 "feature string, coefficient double")
+
+
+def ext_source_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC AUC of each negated external score and of their row mean."""
+    from riskfold.operators.profile import roc_auc
+    train = _train(spark, data_dir).withColumn("EXT_MEAN", app.ext_source_columns()["EXT_SOURCES_MEAN"])
+    rows = []
+    for s in ["EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3", "EXT_MEAN"]:
+        n, pos, auc = roc_auc(train.withColumn("_s", -F.col(s)), "TARGET", "_s")
+        rows.append((s, n, pos, auc))
+    return spark.createDataFrame(rows, "score_name string, n bigint, positives bigint, auc double")
+
+
+def _matrix_for_model(spark, data_dir):
+    from riskfold.session import cut_lineage
+    return cut_lineage(build_feature_matrix(spark, data_dir))
+
+
+def select_by_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of the matrix with their averaged boosted-tree importance and keep flag."""
+    from riskfold.operators import model as M
+    from riskfold.plans.modeling import prepare_matrix
+    df = prepare_matrix(_matrix_for_model(spark, data_dir))
+    train = df.where(F.col("TARGET").isNotNull())
+    features = [f.name for f in df.schema.fields if f.dataType.simpleString() in ("int", "bigint", "double")
+                and f.name not in ("SK_ID_CURR", "TARGET")]
+    train = M.impute_median(train.select("SK_ID_CURR", "TARGET", *features), M.fit_medians(train, features))
+    return M.select_by_importance(train, features, "TARGET")
+
+
+def grid_search_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean cross-validated ROC AUC per regularisation strength; the best one is refitted."""
+    from riskfold.operators import model as M
+    from riskfold.plans.modeling import prepare_matrix
+    df = prepare_matrix(_matrix_for_model(spark, data_dir))
+    train = df.where(F.col("TARGET").isNotNull())
+    features = [f.name for f in df.schema.fields if f.dataType.simpleString() in ("int", "bigint", "double")
+                and f.name not in ("SK_ID_CURR", "TARGET")]
+    train = M.impute_median(train.select("SK_ID_CURR", "TARGET", *features), M.fit_medians(train, features))
+    train = M.standardize(train, M.fit_moments(train, features))
+    grid = [0.001, 0.01, 0.1]
+    _, metrics = M.cross_validate(train, features, "TARGET", grid)
+    best = max(metrics, key=lambda m: m[1])[0]
+    return spark.createDataFrame([(c, float(a), c == best) for c, a in metrics],
+                                 "C double, mean_auc double, chosen boolean")
+
+
+def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default probability for every unlabelled applicant from the full feature matrix."""
+    import logging
+    from riskfold.plans.modeling import train_and_score as fit_and_score
+    scores, report = fit_and_score(_matrix_for_model(spark, data_dir))
+    logging.getLogger(__name__).info("clip bounds %s; dropped %d features; cv auc %s",
+                                     report.clip_bounds, len(report.dropped_features), report.cv_auc)
+    return conform(scores, "SK_ID_CURR bigint, TARGET double")
+
+
+def score_applicants(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Fit, score and write the two-column score table."""
+    from riskfold.sources import write_scores
+    write_scores(train_and_score(spark, data_dir), "SK_ID_CURR", "TARGET", out_path)
+
+
+# --------------------------------------------------------------------------- user functions per group
+
+def apply_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A user function over each applicant's earlier applications, one row per applicant.
+
+    The example function measures the longest run of consecutive refusals in
+    decision order and the approval share, a sequential rule that is natural in
+    pandas; :func:`riskfold.operators.grouped.apply_per_group` runs it per group
+    over Arrow batches.
+    """
+    from riskfold.operators.grouped import apply_per_group as per_group, refusal_streaks
+    prev = load(spark, data_dir, "previous_application").select(
+        "SK_ID_CURR", "SK_ID_PREV", "DAYS_DECISION", "NAME_CONTRACT_STATUS")
+    return per_group(prev, ["SK_ID_CURR"], refusal_streaks,
+                     "SK_ID_CURR bigint, applications long, approved_share double, longest_refusal_run long")

@@ -7,6 +7,7 @@ strings are Spark DDL in the column order of the files.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -158,6 +159,7 @@ CREDIT_TABLES: tuple[str, ...] = tuple(TABLE_DDL)
 
 _TYPES: dict[str, DataType] = {
     "bigint": LongType(), "int": IntegerType(), "double": DoubleType(), "string": StringType(),
+    "boolean": BooleanType(),
 }
 
 
