@@ -992,7 +992,7 @@ def select_by_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     train = df.where(F.col("TARGET").isNotNull())
     features = [f.name for f in df.schema.fields if f.dataType.simpleString() in ("int", "bigint", "double")
                 and f.name not in ("SK_ID_CURR", "TARGET")]
-    train = M.impute_median(train.select("SK_ID_CURR", "TARGET", *features), M.fit_medians(train, features))
+    train = M.impute_median(train.select("SK_ID_CURR", "TARGET", *features), M.fit_medians(train, features, exact=False))
     return M.select_by_importance(train, features, "TARGET")
 
 
@@ -1004,7 +1004,7 @@ def grid_search_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     train = df.where(F.col("TARGET").isNotNull())
     features = [f.name for f in df.schema.fields if f.dataType.simpleString() in ("int", "bigint", "double")
                 and f.name not in ("SK_ID_CURR", "TARGET")]
-    train = M.impute_median(train.select("SK_ID_CURR", "TARGET", *features), M.fit_medians(train, features))
+    train = M.impute_median(train.select("SK_ID_CURR", "TARGET", *features), M.fit_medians(train, features, exact=False))
     train = M.standardize(train, M.fit_moments(train, features))
     grid = [0.001, 0.01, 0.1]
     _, metrics = M.cross_validate(train, features, "TARGET", grid)

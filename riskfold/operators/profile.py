@@ -78,16 +78,36 @@ def profile_missing(df: DataFrame, table: str, only_missing: bool = True) -> Dat
                        F.row_number().over(w).alias("rank"))
 
 
+def _distinct_key(df: DataFrame, c: str) -> Column:
+    """Value in a comparable text form; -0.0 and 0.0 are made one value."""
+    x = as_col(c)
+    if isinstance(df.schema[c].dataType, (DoubleType, FloatType)):
+        return (x.cast("double") + F.lit(0.0)).cast("string")
+    return x.cast("string")
+
+
 def profile_cardinality(df: DataFrame, table: str, cols: Sequence[str] | None = None) -> DataFrame:
-    """Exact distinct non-null count per column, and the count with null as one more value."""
+    """Exact distinct non-null count per column, and the count with null as one more value.
+
+    All columns are counted by one job over long ``(column, value)`` pairs:
+    pairs are de-duplicated by a shuffle (map-side first), then counted per
+    column.  Unlike one ``count(distinct)`` per column, the work does not grow
+    by a factor of the column count inside a single operator.
+    """
     cols = list(cols or df.columns)
-    row = df.agg(*[F.count_distinct(as_col(c)).alias(f"_d{i}") for i, c in enumerate(cols)],
-                 *[F.max(as_col(c).isNull().cast("int")).alias(f"_z{i}") for i, c in enumerate(cols)])
-    entries = [F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                        F.col(f"_d{i}").alias("distinct"),
-                        (F.col(f"_d{i}") + F.coalesce(F.col(f"_z{i}"), F.lit(0))).alias("distinct_with_null"))
-               for i, c in enumerate(cols)]
-    return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    names = F.array(*[F.lit(c) for c in cols])
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), _distinct_key(df, c).alias("v")) for i, c in enumerate(cols)])).alias("p"))
+    counts = (pairs.select("p.i", "p.v").where(F.col("v").isNotNull()).distinct()
+              .groupBy("i").agg(F.count(F.lit(1)).alias("distinct")))
+    nulls = df.agg(*[F.max(as_col(c).isNull().cast("int")).alias(f"_z{i}") for i, c in enumerate(cols)])
+    has_null = nulls.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.coalesce(F.col(f"_z{i}"), F.lit(0)).alias("z"))
+        for i in range(len(cols))])).alias("e")).select("e.*")
+    out = has_null.join(counts, "i", "left").withColumn("distinct", F.coalesce(F.col("distinct"), F.lit(0)))
+    return out.select(F.lit(table).alias("table_name"), F.element_at(names, F.col("i") + 1).alias("column_name"),
+                      F.col("distinct").cast("long").alias("distinct"),
+                      (F.col("distinct") + F.col("z")).cast("long").alias("distinct_with_null"))
 
 
 def count_duplicates(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
