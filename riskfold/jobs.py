@@ -962,8 +962,7 @@ def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     df = M.impute_median(train, M.fit_medians(train, cols))
     df = M.standardize(df, M.fit_moments(df, cols)).withColumn("intercept", F.lit(1.0))
     features = [*cols, "intercept"]
-    model = M.fit_logistic(df, features, "TARGET", C=0.01, fit_intercept=False)
-    coef = model.coefficients.toArray().tolist()
+    coef = M.fit_logistic_newton(df, features, "TARGET", C=0.01)
     return spark.createDataFrame(list(zip(features, [float(c) for c in coef])),
                                  "feature string, coefficient double")
 

@@ -68,7 +68,7 @@ def one_hot(df: DataFrame, cols: Sequence[str] | None = None,
                                                               F.lit(0))
         if null_category:
             new[f"{safe_name(c)}_nan"] = as_col(c).isNull().cast("int")
-    return df.drop(*cols).withColumns(new), list(new)
+    return df.withColumns(new).drop(*cols), list(new)
 
 
 def fit_target_encoding(train: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
