@@ -1005,7 +1005,7 @@ def grid_search_auc(spark: SparkSession, data_dir: str) -> DataFrame:
                 and f.name not in ("SK_ID_CURR", "TARGET")]
     train = M.impute_median(train.select("SK_ID_CURR", "TARGET", *features), M.fit_medians(train, features, exact=False))
     train = M.standardize(train, M.fit_moments(train, features))
-    grid = [0.001, 0.01, 0.1]
+    grid = [0.003, 0.01, 0.03]
     _, metrics = M.cross_validate(train, features, "TARGET", grid)
     best = max(metrics, key=lambda m: m[1])[0]
     return spark.createDataFrame([(c, float(a), c == best) for c, a in metrics],
