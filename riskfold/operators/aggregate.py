@@ -79,18 +79,26 @@ def stat_expr(x: Column, stat: str, segment: Column | None = None,
 
 def agg_columns(columns: Sequence[str], spec: AggSpec, prefix: str = "",
                 segment: Column | None = None, order: Column | None = None,
-                upper: bool = True, source: Mapping[str, str] | None = None) -> list[Column]:
+                upper: bool = True, source: Mapping[str, str] | None = None,
+                unique: Sequence[str] = ()) -> list[Column]:
     """Aggregate columns for ``spec``; segment statistics are guarded (see module doc).
 
     ``source`` optionally reads a spec entry from another column (the output
     keeps the spec's name), e.g. a raw copy kept before a cleaning step.
+    ``unique`` names columns known to hold no value twice in the table; their
+    ``nunique`` is a plain count, which spares the extra shuffle (and the row
+    expansion when several segments count distinct values) of ``count(distinct)``.
     """
     out = []
     seg_rows = None if segment is None else F.count(F.when(segment, F.lit(1)))
     for name, stats in spec.items():
         col = resolve(columns, (source or {}).get(name, name))
         for stat in stats:
-            expr = stat_expr(as_col(col), stat, segment, order)
+            if stat.lower() == "nunique" and col in unique:
+                stat_used = "count"
+            else:
+                stat_used = stat
+            expr = stat_expr(as_col(col), stat_used, segment, order)
             if seg_rows is not None:
                 expr = F.when(seg_rows > 0, expr)
             suffix = stat.upper() if upper else stat
@@ -118,13 +126,14 @@ class Segment:
     order: Column | None = None
     extra: tuple = field(default=())
     source: Mapping[str, str] | None = None
+    unique: tuple = field(default=())
 
 
 def segment_columns(columns: Sequence[str], segments: Sequence[Segment]) -> list[Column]:
     out: list[Column] = []
     for seg in segments:
         out.extend(agg_columns(columns, seg.spec, seg.prefix, seg.where, seg.order,
-                               source=seg.source))
+                               source=seg.source, unique=seg.unique))
         out.extend(seg.extra)
     return out
 

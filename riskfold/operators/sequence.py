@@ -19,15 +19,23 @@ from riskfold.operators.aggregate import stat_expr
 EWM_TOLERANCE = 1e-17
 
 
+# Largest group table joined back by broadcast; larger ones use a shuffled join.
+BROADCAST_GROUPS = 200_000
+
+
 def with_group_stats(df: DataFrame, keys: Sequence[str],
-                     stats: Sequence[tuple[str, str, str]], null_is_group: bool = True) -> DataFrame:
+                     stats: Sequence[tuple[str, str, str]], null_is_group: bool = True,
+                     broadcast_limit: int = BROADCAST_GROUPS) -> DataFrame:
     """Adds group statistics to every row: ``stats`` holds (output, statistic, column).
 
-    The statistics are computed by one ``groupBy(keys)`` and joined back on the
-    keys.  For low-cardinality groups this beats a window, which would send all
-    rows of one group to one task; adaptive execution broadcasts the small group
-    table when its measured size allows.  With ``null_is_group`` a missing key is
-    one more group (null-safe join); otherwise such rows get missing statistics.
+    The statistics are computed by one ``groupBy(keys)`` (map-side partial
+    aggregation, so a huge group costs no skew) and joined back on the keys.  A
+    window would instead send all rows of one group to one task.  The group
+    table is counted first: up to ``broadcast_limit`` rows it is broadcast, so
+    the rows are never shuffled on a low-cardinality key; beyond that the keys
+    are many and a shuffled join spreads well.  With ``null_is_group`` a missing
+    key is one more group (null-safe join); otherwise such rows get missing
+    statistics.
     """
     aggs = [stat_expr(as_col(c), s).alias(out) for out, s, c in stats]
     groups = df.groupBy(*keys).agg(*aggs)
@@ -36,6 +44,9 @@ def with_group_stats(df: DataFrame, keys: Sequence[str],
         for k in keys:
             cond = cond & F.col(k).isNotNull()
         groups = groups.where(cond)
+    groups = groups.persist()
+    if groups.count() <= broadcast_limit:
+        groups = F.broadcast(groups)
     g = groups.alias("_g")
     d = df.alias("_d")
     if null_is_group:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from riskfold.functions.arith import flag, ieee_div, safe_name
 from riskfold.operators.aggregate import Segment, agg_columns, recent_segments, stat_expr
 from riskfold.operators.sequence import with_group_stats
+from riskfold.session import cut_lineage
 from riskfold.plans.specs import (
     BUREAU_ACTIVE_AGG, BUREAU_AGG, BUREAU_CLOSED_AGG, BUREAU_LENGTH_GROUP_FEATURES,
     BUREAU_LOAN_TYPE_AGG, BUREAU_LOAN_TYPES, BUREAU_TIME_AGG,
@@ -22,6 +23,8 @@ from riskfold.plans.specs import (
 
 KEY = "SK_ID_CURR"
 LOAN = "SK_ID_BUREAU"
+# The bureau table holds each external loan once, so distinct loan counts are row counts.
+UNIQUE = (LOAN,)
 # Monthly status codes: 0 no arrears, 1-5 rising arrears, C closed, X unknown.
 STATUSES = ["0", "1", "2", "3", "4", "5", "C", "X"]
 # Day offsets further than fifty years from the application are implausible.
@@ -84,9 +87,11 @@ def loans(bureau: DataFrame, balance: DataFrame) -> DataFrame:
     the group table has one row per distinct history length, so it is tiny and
     adaptive execution broadcasts it.
     """
-    months = balance_features(balance).select(
+    # One row per loan, reused by the loan rows and the length-group means, so the
+    # monthly table is scanned and aggregated once.
+    months = cut_lineage(balance_features(balance).select(
         LOAN, *[f"STATUS_{s}" for s in STATUSES], "MONTHS_BALANCE_MEAN",
-        F.col("MONTHS_BALANCE_SIZE").cast("double").alias("MONTHS_BALANCE_SIZE"))
+        F.col("MONTHS_BALANCE_SIZE").cast("double").alias("MONTHS_BALANCE_SIZE")))
     df = bureau.withColumns(row_columns()).join(months, LOAN, "left")
     df = df.withColumn("STATUS_12345", sum((F.col(f"STATUS_{i}") for i in range(1, 6)), F.lit(0.0)))
     df = df.withColumns(category_flags({
@@ -140,14 +145,15 @@ def segments() -> list[Segment]:
 def bureau_features(bureau: DataFrame, balance: DataFrame) -> DataFrame:
     """About 170 features per applicant from external loans, in one aggregation."""
     df = loans(bureau, balance)
-    cols = [c for s in segments() for c in agg_columns(df.columns, s.spec, s.prefix, s.where)]
+    cols = [c for s in segments() for c in agg_columns(df.columns, s.spec, s.prefix, s.where, unique=UNIQUE)]
     cols += [latest_overdue_column(), *debt_over_credit_columns()]
     return df.groupBy(KEY).agg(*cols)
 
 
 def segment_block(bureau: DataFrame, balance: DataFrame, segs: list[Segment]) -> DataFrame:
     df = loans(bureau, balance)
-    return df.groupBy(KEY).agg(*[c for s in segs for c in agg_columns(df.columns, s.spec, s.prefix, s.where)])
+    return df.groupBy(KEY).agg(*[c for s in segs
+                                 for c in agg_columns(df.columns, s.spec, s.prefix, s.where, unique=UNIQUE)])
 
 
 def balance_rollup(bureau: DataFrame, balance: DataFrame) -> DataFrame:

@@ -145,11 +145,27 @@ def top_status_counts(counts: DataFrame) -> DataFrame:
     return ranked.where(keep)
 
 
+def loan_block(loans: DataFrame, n: int = 3) -> DataFrame:
+    """Completion sums and recent-loan lateness from one pass over the loan summary."""
+    w = Window.partitionBy(KEY).orderBy(F.col("last_month").desc(), F.col(LOAN).desc())
+    ranked = loans.withColumn("_r", F.row_number().over(w))
+    early = flag((F.col("completed") > 0) & (F.col("first_inst") > F.col("last_inst")))
+    ratio = ieee_div("last_fut", "last_inst")
+
+    def total(x):
+        return F.coalesce(F.sum(x), F.lit(0.0))
+    return ranked.groupBy(KEY).agg(
+        total(F.col("completed")).alias("POS_LOAN_COMPLETED_MEAN"),
+        total(early.cast("double")).alias("POS_COMPLETED_BEFORE_MEAN"),
+        total(F.col("last_fut")).alias("POS_REMAINING_INSTALMENTS"),
+        F.when(~F.isnan(total(ratio)), total(ratio)).alias("POS_REMAINING_INSTALMENTS_RATIO"),
+        F.avg(F.when(F.col("_r") <= n, F.col("late").cast("double"))).alias("LATE_PAYMENT_SUM"),
+    )
+
+
 def pos_cash_features(pos: DataFrame) -> DataFrame:
     """About 23 features plus status shares per applicant."""
     statuses = status_vocabulary(pos)
     df = prepared(pos)
     block = df.groupBy(KEY).agg(*snapshot_aggregates(df, statuses))
-    loans = loan_summary(pos)
-    return (block.join(completion(loans), KEY, "left")
-            .join(recent_lateness(loans), KEY, "left"))
+    return block.join(loan_block(loan_summary(pos)), KEY, "left")

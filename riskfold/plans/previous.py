@@ -23,6 +23,8 @@ from riskfold.plans.specs import (
 
 KEY = "SK_ID_CURR"
 LOAN = "SK_ID_PREV"
+# previous_application holds each earlier application once: distinct counts are row counts.
+UNIQUE = (LOAN,)
 # Day value meaning "not yet / still open".
 OPEN_SENTINEL = 365243
 CONTRACT_TYPES = ["Consumer loans", "Cash loans", "Revolving loans"]
@@ -172,7 +174,7 @@ def prepared(prev: DataFrame, payments: DataFrame | None = None) -> DataFrame:
 
 def segment_block(df: DataFrame, segs: list[Segment], extra: list[Column] = ()) -> DataFrame:
     cols = [c for s in segs for c in agg_columns(df.columns, s.spec, s.prefix, s.where, s.order,
-                                                  source=s.source)]
+                                                  source=s.source, unique=UNIQUE)]
     cols += [c for s in segs for c in s.extra] + list(extra)
     return df.groupBy(KEY).agg(*cols)
 
