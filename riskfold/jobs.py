@@ -986,24 +986,16 @@ def _matrix_for_model(spark, data_dir):
 def select_by_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features of the matrix with their averaged boosted-tree importance and keep flag."""
     from riskfold.operators import model as M
-    from riskfold.plans.modeling import prepare_matrix
-    df = prepare_matrix(_matrix_for_model(spark, data_dir))
-    train = df.where(F.col("TARGET").isNotNull())
-    features = [f.name for f in df.schema.fields if f.dataType.simpleString() in ("int", "bigint", "double")
-                and f.name not in ("SK_ID_CURR", "TARGET")]
-    train = M.impute_median(train.select("SK_ID_CURR", "TARGET", *features), M.fit_medians(train, features, exact=False))
+    from riskfold.plans.modeling import imputed_training_rows
+    train, features = imputed_training_rows(_matrix_for_model(spark, data_dir))
     return M.select_by_importance(train, features, "TARGET")
 
 
 def grid_search_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean cross-validated ROC AUC per regularisation strength; the best one is refitted."""
     from riskfold.operators import model as M
-    from riskfold.plans.modeling import prepare_matrix
-    df = prepare_matrix(_matrix_for_model(spark, data_dir))
-    train = df.where(F.col("TARGET").isNotNull())
-    features = [f.name for f in df.schema.fields if f.dataType.simpleString() in ("int", "bigint", "double")
-                and f.name not in ("SK_ID_CURR", "TARGET")]
-    train = M.impute_median(train.select("SK_ID_CURR", "TARGET", *features), M.fit_medians(train, features, exact=False))
+    from riskfold.plans.modeling import imputed_training_rows
+    train, features = imputed_training_rows(_matrix_for_model(spark, data_dir))
     train = M.standardize(train, M.fit_moments(train, features))
     grid = [0.003, 0.01, 0.03]
     _, metrics = M.cross_validate(train, features, "TARGET", grid)

@@ -170,3 +170,14 @@ def test_ingest_rejects_mistyped_column(spark):
     with pytest.raises(SchemaMismatch):
         read_table(spark, os.path.join(D, "bureau_balance.parquet"),
                    schema=ddl_schema("SK_ID_BUREAU bigint, MONTHS_BALANCE double, STATUS string"))
+
+
+def test_train_and_score_laws(spark):
+    from riskfold.plans.modeling import train_and_score
+    scores, report = train_and_score(jobs.build_feature_matrix(spark, D))
+    got = scores.toPandas()
+    test_ids = set(table("application_test")["SK_ID_CURR"])
+    assert len(got) == len(test_ids) and set(got["SK_ID_CURR"]) == test_ids
+    assert got["TARGET"].notna().all() and got["TARGET"].between(0, 1).all()
+    assert report.cv_auc is not None and report.cv_auc > 0.6
+    assert report.clip_bounds and all(lo < hi for lo, hi in report.clip_bounds.values())
