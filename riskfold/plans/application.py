@@ -18,6 +18,7 @@ from riskfold.functions.rowwise import (
 )
 from riskfold.operators.encode import apply_target_encoding, bin_quantiles, fit_target_encoding
 from riskfold.operators.sequence import with_group_stats
+from riskfold.operators.setops import stack_tables
 from riskfold.plans.specs import (
     AGE_RANGE_LIMITS, APPLICATION_COHORT, APPLICATION_DROP_COLUMNS, APPLICATION_KEPT_DOCUMENTS,
     INCOME_BAND_EDGES,
@@ -31,7 +32,7 @@ EXT = ["EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3"]
 
 def stack_applicants(train: DataFrame, test: DataFrame) -> DataFrame:
     """Labelled and unlabelled applicants in one frame; test rows have a null label."""
-    return train.unionByName(test, allowMissingColumns=True)
+    return stack_tables([train, test])
 
 
 def null_application_sentinels(df: DataFrame) -> DataFrame:

@@ -9,12 +9,13 @@ horizons), so the loan table is shuffled once for the whole block.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.functions.arith import flag, ieee_div, safe_name
 from riskfold.operators.aggregate import Segment, agg_columns, recent_segments, stat_expr
 from riskfold.operators.sequence import with_group_stats
+from riskfold.operators.setops import top_k
 from riskfold.session import cut_lineage
 from riskfold.plans.specs import (
     BUREAU_ACTIVE_AGG, BUREAU_AGG, BUREAU_CLOSED_AGG, BUREAU_LENGTH_GROUP_FEATURES,
@@ -172,12 +173,6 @@ def balance_rollup(bureau: DataFrame, balance: DataFrame) -> DataFrame:
 
 
 def largest_overdue(bureau: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` loans with the largest current overdue amount (ties: smaller loan id).
-
-    ``orderBy().limit()`` plans as a per-partition top-k merged on one task, so
-    only ``k`` rows per partition move.
-    """
+    """The ``k`` loans with the largest current overdue amount (ties: smaller loan id)."""
     order = [F.col("AMT_CREDIT_SUM_OVERDUE").desc(), F.col(LOAN).asc()]
-    top = bureau.where(F.col("AMT_CREDIT_SUM_OVERDUE").isNotNull()).orderBy(*order).limit(k)
-    # The ranking window sees at most k rows.
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    return top_k(bureau.where(F.col("AMT_CREDIT_SUM_OVERDUE").isNotNull()), order, k)

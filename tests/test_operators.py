@@ -160,3 +160,32 @@ def test_join_features_keeps_rows_and_rejects_duplicates(spark):
     assert join_features(base, [block], "k").count() == 2
     with pytest.raises(ValueError):
         join_features(base, [block, block], "k")
+
+
+def test_derive_operators(spark):
+    from riskfold.operators.derive import (
+        combine_flags, delay_features, interest_features, linear_features, ratio_features,
+    )
+    df = spark.createDataFrame([(1.0, 0.0, "Y", "N", 10.0, 3.0), (0.0, 0.0, "N", "x", None, 5.0)],
+                               "a double, b double, car string, home string, due double, paid double")
+    r = ratio_features(df, {"q": ("a", "b", 0.0)}, on_zero="inf").select("q").collect()
+    assert [x[0] for x in r] == [INF, None]
+    lin = linear_features(df, {"s": {"a": 2, "due": 1}}).select("s").collect()
+    assert [x[0] for x in lin] == [12.0, None]
+    flags = combine_flags(df, ["car", "home"], "code").select("code").collect()
+    assert [x[0] for x in flags] == [1, None]
+    d = delay_features(df, "due", "paid").select("DPD", "DBD").collect()
+    assert tuple(d[0]) == (0.0, 7.0) and tuple(d[1]) == (None, None)
+    loan = spark.createDataFrame([(1000.0, 110.0, 10.0)], "p double, a double, n double")
+    i = interest_features(loan, "p", "a", "n").first()
+    assert math.isclose(i["AMT_INTEREST"], 100.0) and math.isclose(i["SIMPLE_INTERESTS"], 0.01)
+
+
+def test_top_k_and_split(spark):
+    from riskfold.operators.setops import split_labelled, stack_tables, top_k
+    df = spark.createDataFrame([(1, 5.0), (2, 7.0), (3, 7.0), (4, None)], "k int, v double")
+    got = top_k(df.where("v is not null"), [F.col("v").desc(), F.col("k").asc()], 2).collect()
+    assert [(r["k"], r["rank"]) for r in got] == [(2, 1), (3, 2)]
+    both = stack_tables([spark.createDataFrame([(1, 1)], "k int, y int"), spark.createDataFrame([(2,)], "k int")])
+    lab, unlab, feats = split_labelled(both, "y", "k")
+    assert lab.count() == 1 and unlab.count() == 1 and feats == []
