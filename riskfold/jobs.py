@@ -1035,3 +1035,43 @@ def apply_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
         "SK_ID_CURR", "SK_ID_PREV", "DAYS_DECISION", "NAME_CONTRACT_STATUS")
     return per_group(prev, ["SK_ID_CURR"], refusal_streaks,
                      "SK_ID_CURR bigint, applications long, approved_share double, longest_refusal_run long")
+
+
+# --------------------------------------------------------------------------- label comparisons of history rows
+
+def card_low_utilisation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per default class: card snapshots of labelled applicants and the share using at most 20% of the limit.
+
+    Snapshots are attached to the label by applicant (inner join) and weighted
+    by row, the way the card analysis compares the two classes.
+    """
+    from riskfold.operators.profile import condition_rate
+    from riskfold.operators.relate import attach_label
+    from riskfold.plans import credit_card as cc
+    cards = cc.with_row_features(load(spark, data_dir, "credit_card_balance")).select(
+        "SK_ID_CURR", "BALANCE_LIMIT_RATIO")
+    rows = attach_label(cards, _train(spark, data_dir), "SK_ID_CURR")
+    df = condition_rate(rows, F.col("BALANCE_LIMIT_RATIO") <= 0.2, "TARGET")
+    return conform(df.withColumnRenamed("TARGET", "target"),
+                   "target int, rows bigint, condition_rows bigint, share double")
+
+
+def installment_delay_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per default class: payment rows, mean days past due and shares 7+, 15+ and 120+ days late.
+
+    Payments reach the label through their earlier application (payment ->
+    SK_ID_PREV -> SK_ID_CURR -> TARGET), inner joins, weighted by payment row.
+    """
+    from riskfold.operators.relate import attach_label
+    from riskfold.plans import installments as ins
+    pays = ins.row_features(load(spark, data_dir, "installments_payments")).select(
+        "SK_ID_PREV", "DPD", "DPD_7", "DPD_15", "INS_IS_DPD_OVER_120")
+    bridge = load(spark, data_dir, "previous_application").select("SK_ID_PREV", "SK_ID_CURR")
+    rows = attach_label(pays, _train(spark, data_dir), "SK_ID_CURR", bridge=bridge, bridge_key="SK_ID_PREV")
+    df = rows.groupBy(F.col("TARGET").alias("target")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("DPD").alias("dpd_mean"),
+        F.avg(F.col("DPD_7").cast("double")).alias("share_dpd_7"),
+        F.avg(F.col("DPD_15").cast("double")).alias("share_dpd_15"),
+        F.avg(F.col("INS_IS_DPD_OVER_120").cast("double")).alias("share_dpd_120"))
+    return conform(df, "target int, rows bigint, dpd_mean double, share_dpd_7 double, share_dpd_15 double, "
+                       "share_dpd_120 double")

@@ -763,7 +763,23 @@ CONTINUOUS_COLUMNS_SQL = " UNION ALL ".join(
     for c, t in [(f.name, f.dataType.simpleString()) for f in table_schema("application_train").fields]
     if c != "SK_ID_CURR")
 
+CARD_LOW_UTILISATION_RATE_SQL = f"""
+SELECT t.TARGET AS target, count(*) AS rows,
+  count(*) FILTER (WHERE {_div("c.AMT_BALANCE", "c.AMT_CREDIT_LIMIT_ACTUAL + 0.00001")} <= 0.2) AS condition_rows,
+  count(*) FILTER (WHERE {_div("c.AMT_BALANCE", "c.AMT_CREDIT_LIMIT_ACTUAL + 0.00001")} <= 0.2) / count(*) AS share
+FROM credit_card_balance c JOIN application_train t USING (SK_ID_CURR) GROUP BY t.TARGET
+"""
+
+INSTALLMENT_DELAY_BY_TARGET_SQL = f"""
+SELECT t.TARGET AS target, count(*) AS rows, avg(r.DPD) AS dpd_mean, avg(r.DPD_7) AS share_dpd_7,
+  avg(r.DPD_15) AS share_dpd_15, avg(r.INS_IS_DPD_OVER_120) AS share_dpd_120
+FROM {_INS_ROW} r JOIN previous_application p ON p.SK_ID_PREV = r.SK_ID_PREV
+JOIN application_train t ON t.SK_ID_CURR = p.SK_ID_CURR GROUP BY t.TARGET
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "card_low_utilisation_rate": CARD_LOW_UTILISATION_RATE_SQL,
+    "installment_delay_by_target": INSTALLMENT_DELAY_BY_TARGET_SQL,
     "ext_source_features": EXT_SOURCE_FEATURES_SQL,
     "document_flag_features": DOCUMENT_FLAG_FEATURES_SQL,
     "application_credit_ratios": APPLICATION_CREDIT_RATIOS_SQL,
