@@ -202,6 +202,9 @@ def aggregate_shape(df: DataFrame, key: str, col: str, stats: Sequence[str],
 
     ``skew`` and ``kurt`` are the biased moment forms (population moments);
     with ``skip_nulls=False`` any missing value in a group makes them missing.
+    ``median`` and ``iqr`` use Spark's exact ``percentile``, whose buffer holds a
+    group's distinct values: meant for summaries of bounded groups; use
+    :func:`riskfold.operators.quantiles.exact_quantiles` for unbounded ones.
     """
     x = F.col(col)
     cols = []

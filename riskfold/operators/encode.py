@@ -151,14 +151,11 @@ class DuplicateEdges(ValueError):
 
 
 def quantile_edges(df: DataFrame, col: str, q: int) -> list[float]:
-    """The 0, 1/q, ..., 1 quantiles of ``col`` (nulls skipped), linearly interpolated.
-
-    ``percentile`` is exact: its buffer holds one counter per distinct value,
-    which stays small for day offsets and amounts rounded to cents.
-    """
+    """The 0, 1/q, ..., 1 quantiles of ``col`` (nulls skipped), exact and linearly interpolated."""
+    from riskfold.operators.quantiles import exact_quantiles
     probs = [i / q for i in range(q + 1)]
-    row = df.agg(F.percentile(F.col(col).cast("double"), probs).alias("e")).first()
-    return list(row["e"]) if row["e"] is not None else []
+    rows = exact_quantiles(df, [], col, probs).collect()
+    return list(rows[0]["q"]) if rows else []
 
 
 def bin_quantiles(df: DataFrame, col: str, q: int, out: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, NumericType
 
 from riskfold.functions.arith import as_col, flag
+from riskfold.operators.quantiles import exact_quantiles
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -205,15 +206,19 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], by: str | None = None,
                      exact: bool = True) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles (interpolated) and max per column and class."""
     keep = [by] if by else []
+    part = ["column_name", *keep]
     long = unpivot(df, cols, keep)
-    q = (F.percentile(F.col("value"), [0.25, 0.5, 0.75]) if exact
-         else F.percentile_approx(F.col("value"), [0.25, 0.5, 0.75], 10000))
-    return long.groupBy("column_name", *keep).agg(
+    stats = long.groupBy(*part).agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        q.alias("_q"), F.max("value").alias("max"),
-    ).select("column_name", *keep, "count", "mean", "std", "min",
-             F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q75"), "max")
+        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"),
+        *([] if exact else [F.percentile_approx(F.col("value"), [0.25, 0.5, 0.75], 10000).alias("_q")]))
+    if exact:
+        q = exact_quantiles(long, part, "value", [0.25, 0.5, 0.75], out="_q").alias("_x")
+        stats = stats.alias("_s").join(q, [F.col(f"_s.{k}").eqNullSafe(F.col(f"_x.{k}")) for k in part], "left") \
+            .select("_s.*", "_x._q")
+    return stats.select(*part, "count", "mean", "std", "min",
+                        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q75"),
+                        "max")
 
 
 def _grid_counts(counts: DataFrame, part: Sequence[str], key: str, size: int) -> DataFrame:
@@ -261,14 +266,14 @@ def joint_histogram(df: DataFrame, x: str, y: str, bins: int, by: str | None = N
 def box_stats(df: DataFrame, cols: Sequence[str], by: str | None = None) -> DataFrame:
     """Quartiles, whiskers (furthest values within 1.5 IQR) and outlier counts.
 
-    Quartiles come from one small aggregate per (column, class), joined back to
-    the long values (the quartile table has one row per column and class).
+    Exact quartiles per (column, class) come from :func:`exact_quantiles`; the
+    quartile table (one row per column and class) is joined back to the values.
     """
     keep = [by] if by else []
     part = ["column_name", *keep]
     long = unpivot(df, cols, keep).where(F.col("value").isNotNull())
-    q = long.groupBy(*part).agg(F.count("value").alias("n"),
-                                F.percentile("value", [0.25, 0.5, 0.75]).alias("_q"))
+    n = long.groupBy(*part).agg(F.count("value").alias("n"))
+    q = n.join(exact_quantiles(long, part, "value", [0.25, 0.5, 0.75], out="_q"), part)
     q = q.select(*part, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                  F.col("_q")[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskfold.functions.arith import as_col
 from riskfold.operators.aggregate import stat_expr
+from riskfold.operators.quantiles import exact_quantiles
 
 # Trailing weights below this share of the newest row's weight are dropped.
 EWM_TOLERANCE = 1e-17
@@ -37,8 +38,17 @@ def with_group_stats(df: DataFrame, keys: Sequence[str],
     key is one more group (null-safe join); otherwise such rows get missing
     statistics.
     """
-    aggs = [stat_expr(as_col(c), s).alias(out) for out, s, c in stats]
-    groups = df.groupBy(*keys).agg(*aggs)
+    plain = [(out, s, c) for out, s, c in stats if s != "median"]
+    medians = [(out, c) for out, s, c in stats if s == "median"]
+    if plain:
+        groups = df.groupBy(*keys).agg(*[stat_expr(as_col(c), s).alias(out) for out, s, c in plain])
+    else:
+        groups = df.select(*keys).distinct()
+    for out, c in medians:
+        # Exact medians without holding a group's distinct values in one buffer.
+        med = exact_quantiles(df, keys, c, [0.5]).select(*keys, F.col("q")[0].alias(out)).alias("_m")
+        groups = groups.alias("_a").join(med, [F.col(f"_a.{k}").eqNullSafe(F.col(f"_m.{k}")) for k in keys],
+                                         "left").select("_a.*", f"_m.{out}")
     if not null_is_group:
         cond = F.lit(True)
         for k in keys:
