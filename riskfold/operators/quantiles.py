@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,15 +40,18 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Seq
     if not groups:
         d = d.withColumn("_all", F.lit(0))
     d = d.where(F.col("v").isNotNull() & ~F.isnan("v"))
-    counts = d.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c"))
+    # The count table feeds several branches below; persisting it computes the
+    # input plan and the distinct-value aggregation once.
+    counts = d.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c")).persist(StorageLevel.MEMORY_AND_DISK)
     inner = [i / buckets for i in range(1, buckets)]
-    edges = counts.groupBy(*keys).agg(F.percentile_approx("v", inner, 1000).alias("_e"), F.sum("c").alias("n"))
+    edges = counts.groupBy(*keys).agg(F.percentile_approx("v", inner, 1000).alias("_e"),
+                                      F.sum("c").alias("n")).persist()
     tagged = counts.alias("c").join(edges.alias("e"), _eq("c", "e", keys)).select(
         *[F.col(f"c.{k}").alias(k) for k in keys], "c.v", "c.c", "e.n",
         F.size(F.filter(F.col("e._e"), lambda e: e < F.col("c.v"))).alias("b"))
     totals = tagged.groupBy(*keys, "b").agg(F.sum("c").alias("bc"))
     wb = Window.partitionBy(*keys).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("off", F.coalesce(F.sum("bc").over(wb), F.lit(0)))
+    totals = totals.withColumn("off", F.coalesce(F.sum("bc").over(wb), F.lit(0))).persist()
     wv = Window.partitionBy(*keys, "b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = tagged.alias("t").join(totals.alias("o"), _eq("t", "o", keys) + [F.col("t.b") == F.col("o.b")]) \
         .select(*[F.col(f"t.{k}").alias(k) for k in keys], "t.v", "t.c", "t.n", "t.b", "o.off")

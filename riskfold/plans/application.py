@@ -19,6 +19,7 @@ from riskfold.functions.rowwise import (
 from riskfold.operators.encode import apply_target_encoding, bin_quantiles, fit_target_encoding
 from riskfold.operators.sequence import with_group_stats
 from riskfold.operators.setops import stack_tables
+from riskfold.session import cut_lineage
 from riskfold.plans.specs import (
     AGE_RANGE_LIMITS, APPLICATION_COHORT, APPLICATION_DROP_COLUMNS, APPLICATION_KEPT_DOCUMENTS,
     INCOME_BAND_EDGES,
@@ -215,13 +216,16 @@ def application_features(train: DataFrame, test: DataFrame, encode: bool = True)
     df = null_application_sentinels(df)
     df = df.withColumns(document_columns())
     df = df.withColumns({"AGE_RANGE": age_range()})
-    df = with_income_by_organization(df)
     df = df.withColumns(ext_source_columns())
     df = df.withColumns(credit_ratio_columns())
     df = df.withColumns(ext_interaction_columns())
     df = df.withColumns(household_columns())
     bands = band_columns()
     df = df.withColumns({k: bands[k] for k in ("RETIREMENT_AGE", "LONG_EMPLOYMENT", "INCOME_BAND")})
+    # The encoded, derived rows feed three group-statistics fits and the final
+    # projection; materialising them once keeps those plans short.
+    df = cut_lineage(df)
+    df = with_income_by_organization(df)
     df = with_birth_quintile(df)
     df = with_cohort_stats(df)
     kept = {f"FLAG_DOCUMENT_{i}" for i in APPLICATION_KEPT_DOCUMENTS}
