@@ -647,12 +647,15 @@ def ingest_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
     """Read the eight tables with declared schemas, write typed copies, report what each holds.
 
     A file lacking a declared column or storing it with another type fails the
-    job.  Copies are written in overwrite mode, so a rerun after a stop
-    replaces them.  The report is computed from the written copies.
+    job.  Every run writes a complete set of copies into its own new folder
+    under ``out_dir`` (see :func:`ingest_copies_folder`), so a rerun after a
+    stop replaces the previous set instead of appending to it, and nothing is
+    deleted.  The report is computed from the copies just written.
     """
     import os
     from riskfold.operators.profile import count_duplicates
-    from riskfold.sources import CREDIT_TABLES, read_table, table_path, table_schema, write_table
+    from riskfold.sources import CREDIT_TABLES, read_table, run_folder, table_path, table_schema, write_table
+    out_dir = run_folder(out_dir)
     parts = []
     for name in CREDIT_TABLES:
         schema = table_schema(name)
@@ -667,8 +670,10 @@ def ingest_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
         dups = count_duplicates(copy).select(F.col("duplicates").alias("repeated_rows"))
         r, d = stats.first(), dups.first()
         parts.append((name, r["rows"], len(schema.fields), r["null_keys"], d["repeated_rows"]))
-    return spark.createDataFrame(parts, "table string, rows bigint, columns int, null_keys bigint, "
-                                        "repeated_rows bigint")
+    report = spark.createDataFrame(parts, "table string, rows bigint, columns int, null_keys bigint, "
+                                          "repeated_rows bigint")
+    report.ingest_folder = out_dir
+    return report
 
 
 def ingest_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,12 +156,16 @@ def test_apply_per_group_matches_pandas(spark):
 
 def test_ingest_writes_typed_copies_and_reruns_replace(spark):
     out = tempfile.mkdtemp(prefix="riskfold-ingest-")
-    first = {r["table"]: r["rows"] for r in jobs.ingest_tables(spark, D, out).collect()}
-    again = {r["table"]: r for r in jobs.ingest_tables(spark, D, out).collect()}
+    first_report = jobs.ingest_tables(spark, D, out)
+    first = {r["table"]: r["rows"] for r in first_report.collect()}
+    again_report = jobs.ingest_tables(spark, D, out)
+    again = {r["table"]: r for r in again_report.collect()}
+    assert first_report.ingest_folder != again_report.ingest_folder
     for t, rows in first.items():
         assert again[t]["rows"] == rows == len(table(t))
         assert again[t]["null_keys"] == 0
-        assert spark.read.parquet(os.path.join(out, f"{t}.parquet")).count() == rows
+        copy = spark.read.parquet(os.path.join(again_report.ingest_folder, f"{t}.parquet"))
+        assert copy.count() == rows
 
 
 def test_ingest_rejects_mistyped_column(spark):
