@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import re
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and shuffle
@@ -28,27 +31,31 @@ def build_session(app_name: str = "riskfold", master: str | None = None,
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor reaches, as ``spark.checkpoint.dir`` names it.
+
+    Only a single-process session (``local[...]``) may run without the setting;
+    it then gets a temporary folder of its own.  A cluster without one is an
+    error, because a machine-local folder would lose files with its executor.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="riskfold-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` so later stages do not recompute its whole plan.
+    """Write ``df`` once to the shared folder and go on from the written table.
 
-    With a shared checkpoint folder the data is checkpointed there, which also
-    survives the loss of the executors that computed it.  Without one the data
-    is persisted to memory and disk; lost blocks are then recomputed from the
-    lineage, so the job still survives executor loss.
+    Later steps read only the columns they need, nothing is computed twice, and
+    a lost executor costs no more than a new read.  Each call writes a new
+    folder; the folder's owner clears it like any checkpoint folder.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{shared_folder(df.sparkSession).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
