@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.llm import archives, exact_copies, licenses, shards
+from riskfold.llm import archives, contamination, exact_copies, licenses, quality, shards, toxicity
 from riskfold.session import shared_folder
 from riskfold.sources import load
 
@@ -37,3 +37,25 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = archives.read_captures(spark, folder)
     first = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return found.select(*first, *[c for c in found.columns if c not in first])
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document from its text and its site, and whether it is good enough to keep."""
+    return quality.score_quality(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """True for the fifth of documents that toxicity is never learned from."""
+    return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned without the labels of the held-out fifth."""
+    scored = toxicity.score_toxicity(load(spark, data_dir, "documents"),
+                                     load(spark, data_dir, "labels").where(~held_out()))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain items of the benchmark, with the items."""
+    return contamination.find_contamination(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))

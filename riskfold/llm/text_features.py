@@ -21,7 +21,7 @@ SECOND_PERSON = ["you", "your", "yours", "yourself", "tu", "te", "toi", "ton", "
 # A lexicon hit counts as aimed at the reader within this many words of such a form.
 NEAR_WORDS = 5
 # Entries of a lexicon are hashes of whole words or of their first bytes, up to these lengths.
-STEM_BYTES = (5, 6, 7, 8)
+STEM_BYTES = (3, 4, 5, 6, 7)
 
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = _LETTER[128:] = True
