@@ -78,9 +78,14 @@ def write_archives(pages: DataFrame, folder: str, captured_at: Column | None = N
         .otherwise(""),
         F.lit("Content-Type: application/http;msgtype=response\r\n"),
         line("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"), block)
-    right = plan.withColumnRenamed("page_id", "_id").dropDuplicates(["_id", "payload_digest"])
-    same = F.col("page_id").eqNullSafe(F.col("_id")) & (F.sha1("html") == F.col("payload_digest"))
-    (wanted.repartition(n, "page_id").join(right.repartition(n, "_id"), same)
+    # Both sides are dealt alike once, so the payloads move a single time.
+    key = F.coalesce("page_id", F.lit(-(1 << 63)))
+    plans = (plan.withColumn("_key", key).repartition(n, "_key").groupBy("_key")
+             .agg(F.collect_set(F.struct(*plan.columns)).alias("_plans")))
+    own = F.filter("_plans", lambda p: p["payload_digest"] == F.sha1(F.col("html")))[0]
+    (wanted.withColumn("_key", key).repartition(n, "_key").join(plans, "_key")
+     .withColumn("_plan", own).select("page_id", "url", "html", "captured_at", "_plan.payload_bytes",
+                                      "_plan.payload_digest", "_plan.record_type", "_plan.refers_to")
      .select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(folder))
 
 
