@@ -23,7 +23,7 @@ FIT_ROWS = 24_000
 CALIBRATION_PART = 0.25
 # A lexicon entry occurs in so many toxic texts at least, and in this share as many others at most.
 LEAST_TOXIC = 5
-MOST_OTHER = 0.02
+MOST_OTHER = 0.05
 CANDIDATES = 100_000
 TREES, DEPTH = 30, 3
 
