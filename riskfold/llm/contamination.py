@@ -97,29 +97,38 @@ def build_index(items: pd.DataFrame) -> ItemIndex | None:
         np.maximum.reduceat(weight, at), np.maximum.reduceat(weight, starts[:-1]), int(2 * lengths.max()))
 
 
-def retrieve(index: ItemIndex, words: np.ndarray, least: float) -> list[tuple[int, int, int, float]]:
-    """All (start, end, item, score) where the passage ``words[start:end]`` scores ``least`` for the item.
-
-    Passages overlap by half, so that each item fits into one.  Most are ruled out by the sum of
-    their terms' largest weights, the rest block by block by the largest weights in each block;
-    only items of blocks that can reach ``least`` are scored.
+def retrieve(index: ItemIndex, words: np.ndarray, first: np.ndarray,
+             least: float) -> Iterator[tuple[int, int, int, int, float]]:
+    """All (text, start, end, item, score) where the passage ``words[start:end]`` scores ``least``.
+
+    ``first`` has the place of each text's first word.  Passages overlap by half, so that each item
+    fits into one.  Most are ruled out by the sum of their terms' largest weights, the rest block
+    by block by the largest weights in each block; only items of blocks that can reach ``least``
+    are scored.
     """
-    at = np.minimum(np.searchsorted(index.terms, words), len(index.terms) - 1)
+    at = np.searchsorted(index.terms, words)
+    at[at == len(index.terms)] = 0
     known = index.terms[at] == words
     bound = np.concatenate(([0], np.cumsum(np.where(known, index.term_weights[at], 0))))
-    start = np.arange(0, max(1, len(words) - index.passage_words // 2), max(1, index.passage_words // 2))
-    end = np.minimum(start + index.passage_words, len(words))
-    found = []
-    for a, b in zip(*(x[bound[end] - bound[start] >= least] for x in (start, end))):
+    half = index.passage_words // 2
+    passages = np.maximum(1, -(-np.diff(first) // half) - 1)
+    text = np.repeat(np.arange(len(passages)), passages)
+    start = first[text] + half * (np.arange(len(text)) - np.repeat(np.cumsum(passages) - passages, passages))
+    end = np.minimum(start + 2 * half, first[text + 1])
+    for k in np.flatnonzero(bound[end] - bound[start] >= least):
+        a, b = start[k], end[k]
         terms = np.unique(at[a:b][known[a:b]])
+        # Without repeated terms the bound is closer.
+        if index.term_weights[terms].sum() < least:
+            continue
         spot, _ = _postings(index.block_starts, terms)
-        blocks = np.flatnonzero(np.bincount(index.blocks[spot], index.block_weights[spot]) >= least)
-        if len(blocks):
+        blocks = np.bincount(index.blocks[spot], index.block_weights[spot]) >= least
+        if blocks.any():
             spot, _ = _postings(index.starts, terms)
-            spot = spot[np.isin(index.items[spot] // BLOCK_ITEMS, blocks)]
+            spot = spot[blocks[index.items[spot] // BLOCK_ITEMS]]
             scores = np.bincount(index.items[spot], index.weights[spot])
-            found += [(a, b, int(i), float(scores[i])) for i in np.flatnonzero(scores >= least)]
-    return found
+            for i in np.flatnonzero(scores >= least):
+                yield int(text[k]), int(a), int(b), int(i), float(scores[i])
 
 
 def overlaps(index: ItemIndex, item: int, passage: np.ndarray) -> tuple[float, float]:
@@ -141,20 +150,18 @@ def _scan(docs: DataFrame, index: ItemIndex | None, least: float) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in slices(batches):
             words, first = _words(data, offsets)
-            rows = []
-            for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), first[:-1], first[1:]):
-                items, best = set(), (0.0, 0.0, 0.0)
-                for start, end, item, score in retrieve(index, words[a:b], least) if index and b > a else []:
-                    question, answer = overlaps(index, item, words[a + start:a + end])
-                    long_answer = len(index.words[item]) - index.answer_from[item] >= LEAST_ANSWER_WORDS
-                    if question >= LEAST_OVERLAP or (long_answer and answer >= LEAST_OVERLAP):
-                        items.add(int(index.item_ids[item]))
-                        best = max(best, (score, question, answer))
-                rows.append((doc_id, bool(items), sorted(items), *best))
-            columns = list(zip(*rows))
+            items: dict[int, set] = {}
+            best = np.zeros((batch.num_rows, 3))
+            for text, start, end, item, score in retrieve(index, words, first, least) if index else ():
+                question, answer = overlaps(index, item, words[start:end])
+                long_answer = len(index.words[item]) - index.answer_from[item] >= LEAST_ANSWER_WORDS
+                if question >= LEAST_OVERLAP or (long_answer and answer >= LEAST_OVERLAP):
+                    items.setdefault(text, set()).add(int(index.item_ids[item]))
+                    best[text] = max(tuple(best[text]), (score, question, answer))
+            found = [sorted(items.get(i, ())) for i in range(batch.num_rows)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.bool_(), pa.list_(pa.int64()), *[pa.float64()] * 3])],
-                names=[c.split()[0] for c in SCHEMA.split(", ")])
+                [batch.column("doc_id"), pa.array([bool(x) for x in found]), pa.array(found, pa.list_(pa.int64())),
+                 *[pa.array(x) for x in best.T]], names=[c.split()[0] for c in SCHEMA.split(", ")])
 
     return docs.select("doc_id", "text").mapInArrow(run, SCHEMA)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskfold.llm.tables import flag_maybe_in, maybe_in, text_or_empty
+from riskfold.llm.tables import flag_maybe_in, maybe_in, text_or_empty, without
 from riskfold.session import cut_lineage
 
 PREFIX_CHARS = 64
@@ -57,16 +57,15 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     Rows that repeat both the id and the text of the row that stays are reduced to one of them.
     """
     found = cut_lineage(find_copies(docs))
-    stay = found.where("kept").select(F.col("doc_id").alias("_stay"))
-    repeated = found.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_again"))
-    kept = docs.join(stay, F.col("doc_id").eqNullSafe(F.col("_stay")), "left_semi")
-    same = F.col("doc_id").eqNullSafe(F.col("_again"))
+    repeated = found.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    others = without(docs, found.where("not kept").select("doc_id").unionByName(repeated))
     # An id that occurs twice may belong to different texts: these few rows are matched by text.
-    again = docs.join(repeated, same, "left_semi")
-    winners = (found.where("kept").join(repeated, same, "left_semi")
+    ids = repeated.select(F.col("doc_id").alias("_again"))
+    same = F.col("doc_id").eqNullSafe(F.col("_again"))
+    winners = (found.where("kept").join(ids, same, "left_semi")
                .select(F.col("doc_id").alias("_stay"), F.col("digest").alias("_digest")))
-    one_each = (again.withColumn("_text", F.sha2(text_or_empty(), 256))
+    one_each = (docs.join(ids, same, "left_semi").withColumn("_text", F.sha2(text_or_empty(), 256))
                 .join(winners, F.col("doc_id").eqNullSafe(F.col("_stay"))
                       & (F.col("_digest").isNull() | (F.col("_digest") == F.col("_text"))), "left_semi")
                 .dropDuplicates(["doc_id", "_text"]).drop("_text"))
-    return kept.join(repeated, same, "left_anti").unionByName(one_each)
+    return others.unionByName(one_each)

@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.llm import archives, contamination, exact_copies, licenses, quality, shards, toxicity
+from riskfold.llm import (
+    archives,
+    contamination,
+    exact_copies,
+    licenses,
+    quality,
+    repeated_text,
+    sampled_pieces,
+    shards,
+    similar_sets,
+    toxicity,
+)
 from riskfold.session import shared_folder
 from riskfold.sources import load
 
@@ -59,3 +71,23 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain items of the benchmark, with the items."""
     return contamination.find_contamination(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of documents."""
+    return similar_sets.similar_documents(load(spark, data_dir, "documents"))
+
+
+def vocabulary_path() -> str:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as one reproducibly sampled sequence of pieces."""
+    return sampled_pieces.encode_texts(load(spark, data_dir, "documents"), vocabulary_path())
+
+
+def text_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of each document once 100-byte strings that occur earlier are gone."""
+    return repeated_text.remove_repeats(load(spark, data_dir, "documents"))

@@ -37,3 +37,12 @@ def flag_maybe_in(df: DataFrame, keys: list[str], wanted: DataFrame, flag: str)
 def maybe_in(df: DataFrame, keys: list[str], wanted: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``keys`` may occur in ``wanted`` (see :func:`flag_maybe_in`)."""
     return flag_maybe_in(df, keys, wanted, "_found").where("_found").drop("_found")
+
+
+def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` is in ``gone``; only rows in doubt are shuffled."""
+    ids = gone.select(F.col("doc_id").alias("_gone"))
+    flagged = flag_maybe_in(docs, ["doc_id"], gone, "_doubtful")
+    sure = flagged.where("not _doubtful").drop("_doubtful")
+    doubtful = flagged.where("_doubtful").drop("_doubtful")
+    return sure.unionByName(doubtful.join(ids, F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti"))
