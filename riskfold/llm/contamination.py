@@ -18,7 +18,9 @@ BLOCK_ITEMS = 32
 # One index holds so many bytes of item texts; more items make more indexes, each run over all texts.
 INDEX_BYTES = 16 << 20
 # A passage is looked at closely when it scores this share of what the item itself would.
-LEAST_SCORE = 0.35
+LEAST_SCORE = 0.5
+# The most frequent terms, up to this summed share of a score, are taken as present in every passage.
+USUAL_SCORE = 0.2
 # Share of the question's or the answer's word runs that must be in the passage.
 LEAST_OVERLAP = 0.5
 RUN_WORDS = 5
@@ -57,6 +59,7 @@ class ItemIndex:
     blocks: np.ndarray
     block_weights: np.ndarray
     term_weights: np.ndarray
+    usual: np.ndarray
     passage_words: int
 
 
@@ -91,10 +94,14 @@ def build_index(items: pd.DataFrame) -> ItemIndex | None:
     n_blocks = (len(hashed) - 1) // BLOCK_ITEMS + 1
     in_block, at = np.unique(term * n_blocks + item // BLOCK_ITEMS, return_index=True)
     starts = np.searchsorted(term, np.arange(len(terms) + 1))
+    term_weights = np.maximum.reduceat(weight, starts[:-1])
+    frequent = np.argsort(-with_term, kind="stable")
+    usual = np.zeros(len(terms), bool)
+    usual[frequent[np.cumsum(term_weights[frequent]) <= USUAL_SCORE]] = True
     return ItemIndex(
         np.array([i for i, _, _ in hashed]), [w for _, w, _ in hashed], np.array([a for _, _, a in hashed]), terms,
         starts, item, weight, np.searchsorted(in_block // n_blocks, np.arange(len(terms) + 1)), in_block % n_blocks,
-        np.maximum.reduceat(weight, at), np.maximum.reduceat(weight, starts[:-1]), int(2 * lengths.max()))
+        np.maximum.reduceat(weight, at), term_weights, usual, int(2 * lengths.max()))
 
 
 def retrieve(index: ItemIndex, words: np.ndarray, first: np.ndarray,
@@ -102,20 +109,22 @@ def retrieve(index: ItemIndex, words: np.ndarray, first: np.ndarray,
     """All (text, start, end, item, score) where the passage ``words[start:end]`` scores ``least``.
 
     ``first`` has the place of each text's first word.  Passages overlap by half, so that each item
-    fits into one.  Most are ruled out by the sum of their terms' largest weights, the rest block
-    by block by the largest weights in each block; only items of blocks that can reach ``least``
+    fits into one.  Most are ruled out by the sum of their terms' largest weights, with the usual
+    terms counted as present, the rest block by block by the largest weights in each block; only items of blocks that can reach ``least``
     are scored.
     """
     at = np.searchsorted(index.terms, words)
     at[at == len(index.terms)] = 0
     known = index.terms[at] == words
-    bound = np.concatenate(([0], np.cumsum(np.where(known, index.term_weights[at], 0))))
+    telling = np.where(index.usual, 0, index.term_weights)
+    bound = np.concatenate(([0], np.cumsum(np.where(known, telling[at], 0))))
+    missing = least - index.term_weights[index.usual].sum()
     half = index.passage_words // 2
     passages = np.maximum(1, -(-np.diff(first) // half) - 1)
     text = np.repeat(np.arange(len(passages)), passages)
     start = first[text] + half * (np.arange(len(text)) - np.repeat(np.cumsum(passages) - passages, passages))
     end = np.minimum(start + 2 * half, first[text + 1])
-    for k in np.flatnonzero(bound[end] - bound[start] >= least):
+    for k in np.flatnonzero(bound[end] - bound[start] >= missing):
         a, b = start[k], end[k]
         terms = np.unique(at[a:b][known[a:b]])
         # Without repeated terms the bound is closer.
