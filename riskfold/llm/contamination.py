@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from riskfold.llm.text_arrays import LOWER, PrefixHashes, shingles, slices, word_bounds
 
 K1, B = 1.2, 0.75
+# Scores held at once while passages are compared with items.
+PASSAGE_SCORES = 1 << 20
 BLOCK_ITEMS = 32
 # One index holds so many bytes of item texts; more items make more indexes, each run over all texts.
 INDEX_BYTES = 16 << 20
@@ -124,20 +126,25 @@ def retrieve(index: ItemIndex, words: np.ndarray, first: np.ndarray,
     text = np.repeat(np.arange(len(passages)), passages)
     start = first[text] + half * (np.arange(len(text)) - np.repeat(np.cumsum(passages) - passages, passages))
     end = np.minimum(start + 2 * half, first[text + 1])
-    for k in np.flatnonzero(bound[end] - bound[start] >= missing):
-        a, b = start[k], end[k]
-        terms = np.unique(at[a:b][known[a:b]])
-        # Without repeated terms the bound is closer.
-        if index.term_weights[terms].sum() < least:
-            continue
-        spot, _ = _postings(index.block_starts, terms)
-        blocks = np.bincount(index.blocks[spot], index.block_weights[spot]) >= least
-        if blocks.any():
-            spot, _ = _postings(index.starts, terms)
-            spot = spot[blocks[index.items[spot] // BLOCK_ITEMS]]
-            scores = np.bincount(index.items[spot], index.weights[spot])
-            for i in np.flatnonzero(scores >= least):
-                yield int(text[k]), int(a), int(b), int(i), float(scores[i])
+    open_ = np.flatnonzero(bound[end] - bound[start] >= missing)
+    n_terms, n_blocks, n_items = len(index.terms), int(index.blocks.max()) + 1, len(index.item_ids)
+    step = max(1, PASSAGE_SCORES // n_items)
+    for k in (open_[i:i + step] for i in range(0, len(open_), step)):
+        size = end[k] - start[k]
+        owner = np.repeat(np.arange(len(k)), size)
+        place = np.arange(len(owner)) + np.repeat(start[k] - np.cumsum(size) + size, size)
+        owner, term = np.divmod(np.unique((owner * n_terms + at[place])[known[place]]), n_terms)
+        spot, of = _postings(index.block_starts, term)
+        reach = np.bincount(owner[of] * n_blocks + index.blocks[spot], index.block_weights[spot], len(k) * n_blocks) >= least
+        some = reach.reshape(len(k), n_blocks).any(axis=1)[owner]
+        spot, of = _postings(index.starts, term[some])
+        passage, item = owner[some][of], index.items[spot]
+        inside = reach[passage * n_blocks + item // BLOCK_ITEMS]
+        scores = np.bincount((passage * n_items + item)[inside], index.weights[spot[inside]])
+        for hit in np.flatnonzero(scores >= least):
+            passage_no, item_no = divmod(int(hit), n_items)
+            j = k[passage_no]
+            yield int(text[j]), int(start[j]), int(end[j]), item_no, float(scores[hit])
 
 
 def overlaps(index: ItemIndex, item: int, passage: np.ndarray) -> tuple[float, float]:
