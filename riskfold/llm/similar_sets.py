@@ -18,8 +18,8 @@ from riskfold.session import cut_lineage
 WORDS = 5
 LEAST_PERCENT = 80
 # Shingles are counted in bins of their hash; the counts only set the order, so sharing one is harmless.
-BIN_BITS = 20
-BIN_PART = 1 << 14
+BIN_BITS = 18
+BIN_PART = 1 << 12
 # Smallest hashes under so many orders find most links of large groups before the full join.
 FIRSTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 _CUTS = (np.arange(1, 16, dtype=np.uint64) << np.uint64(60))
