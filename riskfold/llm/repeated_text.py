@@ -88,11 +88,12 @@ def suffix_order(data: np.ndarray, left: np.ndarray) -> np.ndarray:
         key = (key << 9) | np.where(left > i, value[i:i + n], 0)
     width = 7
     while True:
-        order = np.argsort(key, kind="stable")
+        last = width >= left.max()
+        order = np.argsort(key, kind="stable" if last else None)
+        if last:
+            return order
         rank = np.empty(n + 1, np.int64)
         rank[order] = np.concatenate(([1], 1 + np.cumsum(key[order][1:] != key[order][:-1])))
-        if width >= left.max():
-            return order
         follower = np.where(left > width, rank[np.minimum(np.arange(n) + width, n - 1)], 0)
         key = rank[:n] * (n + 2) + follower
         width *= 2

@@ -21,7 +21,7 @@ LEAST_PERCENT = 80
 BIN_BITS = 18
 BIN_PART = 1 << 12
 # Smallest hashes under so many orders find most links of large groups before the full join.
-FIRSTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+FIRSTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 _CUTS = (np.arange(1, 16, dtype=np.uint64) << np.uint64(60))
 
 SCANNED = "doc_id long, n_shingles long, set_key string, firsts array<long>, part int, counts array<int>"
