@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskfold.session import shared_folder
 from riskfold.sources import ddl_schema, load
 from riskfold.plans import application as app
 
@@ -637,12 +638,6 @@ def column_type_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "narrow_type string")
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """Shared output folder: the cluster's checkpoint folder, else the warehouse folder."""
-    from riskfold.session import checkpoint_dir
-    return checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-
-
 def ingest_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Read the eight tables with declared schemas, write typed copies, report what each holds.
 
@@ -679,7 +674,7 @@ def ingest_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
 def ingest_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed copies of the eight source tables in the shared folder, and their report."""
     import os
-    return ingest_tables(spark, data_dir, os.path.join(shared_dir(spark), "typed_sources"))
+    return ingest_tables(spark, data_dir, os.path.join(shared_folder(spark), "typed_sources"))
 
 
 def _train(spark, data_dir):
