@@ -12,7 +12,6 @@ Sub-packages:
 * ``functions``  -- column-level helpers (IEEE division, 0/1 flags, row statistics).
 * ``operators``  -- schema-agnostic ``DataFrame -> DataFrame`` building blocks.
 * ``plans``      -- the credit feature pipelines and reports composed from them.
-* ``streaming``  -- intentionally empty: every job here is a batch job.
 * ``jobs``       -- one function per named job, taking ``(spark, data_dir)``.
 """
 
