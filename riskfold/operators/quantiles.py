@@ -1,84 +1,69 @@
-"""Exact, linearly interpolated quantiles per group, without single-task buffers.
+"""Exact sums over smaller values and interpolated quantiles, per group, for groups of any size.
 
-``percentile`` keeps every distinct value of a group in one aggregation buffer,
-which does not scale for continuous columns with a huge group.  Here the work
-is spread out:
-
-1. distinct values are counted per group (a distributed aggregation);
-2. each group's value axis is split into range buckets at approximate
-   quantiles (``percentile_approx``, bounded memory), and bucket totals give
-   every bucket its offset in the group's sorted order (small tables);
-3. inside each bucket a window turns counts into rank ranges, so no task sees
-   more than one bucket of one group;
-4. the order statistics at positions floor(p (n - 1)) and the next one are
-   picked by an equi-join on (group, bucket) and interpolated.
+Distinct values are counted per group and written once, range-partitioned by group and value.  A
+partition then holds one stretch of a group's sorted values, so a window inside (partition, group)
+plus the partition's offset ranks every value; no task sees a whole large group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 64
+from riskfold.session import cut_lineage
+
 
+def rank_values(counts: DataFrame, keys: Sequence[str], value: str, totals: Sequence[str]) -> DataFrame:
+    """Adds ``below_<t>`` and ``all_<t>`` for each column of ``totals``.
 
-def _eq(left: str, right: str, keys: Sequence[str]):
-    return [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys]
+    ``counts`` holds one row per group and distinct value.  ``below_<t>`` sums ``t`` over the
+    group's smaller values, ``all_<t>`` over all of them.
+    """
+    keys = list(keys)
+    dealt = cut_lineage(counts.repartitionByRange(*keys, value).withColumn("_part", F.spark_partition_id()))
+    # At most one row for each partition and group that meet: groups plus partitions in all.
+    offsets = dealt.groupBy(*keys, "_part").agg(*[F.sum(t).alias(t) for t in totals])
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = offsets.select(*keys, "_part", *[F.coalesce(F.sum(t).over(earlier), F.lit(0)).alias(f"_before_{t}")
+                                               for t in totals],
+                             *[F.sum(t).over(group).alias(f"all_{t}") for t in totals]).alias("o")
+    smaller = Window.partitionBy("_part", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    inside = dealt.withColumns({f"_in_{t}": F.coalesce(F.sum(t).over(smaller), F.lit(0)) for t in totals}).alias("d")
+    same = [F.col("d._part") == F.col("o._part")] + [F.col(f"d.{k}").eqNullSafe(F.col(f"o.{k}")) for k in keys]
+    return inside.join(offsets, same).select(
+        *[F.col(f"d.{c}") for c in counts.columns],
+        *[(F.col(f"d._in_{t}") + F.col(f"o._before_{t}")).alias(f"below_{t}") for t in totals],
+        *[F.col(f"o.all_{t}") for t in totals])
 
 
 def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float],
-                    out: str = "q", buckets: int = BUCKETS) -> DataFrame:
+                    out: str = "q") -> DataFrame:
     """One row per group with ``out``: the array of quantiles at ``probs`` (position p (n - 1)).
 
     Missing values are skipped; a group whose values are all missing is absent.
     """
-    keys = list(groups) or ["_all"]
-    d = df.select(*[F.col(f"`{g}`").alias(g) for g in groups], F.col(f"`{value}`").cast("double").alias("v"))
-    if not groups:
-        d = d.withColumn("_all", F.lit(0))
-    d = d.where(F.col("v").isNotNull() & ~F.isnan("v"))
-    # The count table feeds several branches below; persisting it computes the
-    # input plan and the distinct-value aggregation once.
-    counts = d.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c")).persist(StorageLevel.MEMORY_AND_DISK)
-    inner = [i / buckets for i in range(1, buckets)]
-    edges = counts.groupBy(*keys).agg(F.percentile_approx("v", inner, 1000).alias("_e"),
-                                      F.sum("c").alias("n")).persist()
-    tagged = counts.alias("c").join(edges.alias("e"), _eq("c", "e", keys)).select(
-        *[F.col(f"c.{k}").alias(k) for k in keys], "c.v", "c.c", "e.n",
-        F.size(F.filter(F.col("e._e"), lambda e: e < F.col("c.v"))).alias("b"))
-    totals = tagged.groupBy(*keys, "b").agg(F.sum("c").alias("bc"))
-    wb = Window.partitionBy(*keys).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("off", F.coalesce(F.sum("bc").over(wb), F.lit(0))).persist()
-    wv = Window.partitionBy(*keys, "b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = tagged.alias("t").join(totals.alias("o"), _eq("t", "o", keys) + [F.col("t.b") == F.col("o.b")]) \
-        .select(*[F.col(f"t.{k}").alias(k) for k in keys], "t.v", "t.c", "t.n", "t.b", "o.off")
-    ranked = ranked.withColumn("hi", F.col("off") + F.sum("c").over(wv) - 1) \
-        .withColumn("lo", F.col("hi") - F.col("c") + 1)
-    # Wanted positions: for each p, floor(p (n - 1)) and floor + 1 (capped at n - 1).
-    pos = []
+    keys = [f"_g{i}" for i in range(len(groups))] or ["_g"]
+    columns = [F.col(f"`{g}`").alias(k) for g, k in zip(groups, keys)] or [F.lit(0).alias("_g")]
+    values = df.select(*columns, F.col(f"`{value}`").cast("double").alias("v")).where("v is not null and not isnan(v)")
+    ranked = rank_values(values.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c")), keys, "v", ["c"])
+
+    def at(position):
+        inside = (F.col("below_c") <= position) & (position < F.col("below_c") + F.col("c"))
+        return F.max(F.when(inside, F.col("v")))
+
+    picks = [F.max("all_c").alias("n")]
+    for i, p in enumerate(probs):
+        low = F.floor(F.lit(float(p)) * (F.col("all_c") - 1))
+        picks += [at(low).alias(f"lo{i}"), at(F.least(low + 1, F.col("all_c") - 1)).alias(f"hi{i}")]
+    found = ranked.groupBy(*keys).agg(*picks)
+    quantiles = []
     for i, p in enumerate(probs):
         exact = F.lit(float(p)) * (F.col("n") - 1)
-        k0 = F.floor(exact).cast("long")
-        k1 = F.least(k0 + 1, F.col("n") - 1)
-        pos += [F.struct(F.lit(i).alias("i"), F.lit(0).alias("side"), k0.alias("k"), (exact - k0).alias("f")),
-                F.struct(F.lit(i).alias("i"), F.lit(1).alias("side"), k1.alias("k"), (exact - k0).alias("f"))]
-    want = edges.select(*keys, F.explode(F.array(*pos)).alias("w")).select(*keys, "w.*")
-    want = want.alias("w").join(totals.alias("o"), _eq("w", "o", keys)
-                                + [(F.col("w.k") >= F.col("o.off")) & (F.col("w.k") < F.col("o.off") + F.col("o.bc"))]) \
-        .select(*[F.col(f"w.{k}").alias(k) for k in keys], "w.i", "w.side", "w.k", "w.f", F.col("o.b").alias("b"))
-    hit = want.alias("w").join(ranked.alias("r"), _eq("w", "r", keys) + [F.col("w.b") == F.col("r.b")]
-                               + [(F.col("w.k") >= F.col("r.lo")) & (F.col("w.k") <= F.col("r.hi"))]) \
-        .select(*[F.col(f"w.{k}").alias(k) for k in keys], "w.i", "w.side", "w.f", "r.v")
-    per_p = hit.groupBy(*keys, "i").agg(
-        F.max(F.when(F.col("side") == 0, F.col("v"))).alias("v0"),
-        F.max(F.when(F.col("side") == 1, F.col("v"))).alias("v1"), F.first("f").alias("f"))
-    per_p = per_p.withColumn("qv", F.col("v0") + F.col("f") * (F.col("v1") - F.col("v0")))
-    res = per_p.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("i", "qv"))).alias("_qs"))
-    res = res.select(*keys, F.transform("_qs", lambda s: s["qv"]).alias(out))
-    return res.drop("_all") if not groups else res
+        quantiles.append(F.col(f"lo{i}") + (exact - F.floor(exact)) * (F.col(f"hi{i}") - F.col(f"lo{i}")))
+    return found.select(*[F.col(k).alias(g) for g, k in zip(groups, keys)], F.array(*quantiles).alias(out))
 
 
 def quantiles_of_columns(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
