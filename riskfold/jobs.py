@@ -504,8 +504,7 @@ def card_ewm_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per applicant: latest smoothed value of thirteen card series."""
     from riskfold.plans import credit_card as cc
     from riskfold.plans.specs import CARD_SMOOTHED_SERIES
-    df = cc.with_smoothed(cc.with_row_features(load(spark, data_dir, "credit_card_balance")))
-    df = df.groupBy("SK_ID_CURR").agg(*cc.ewm_last_columns())
+    df = cc.ewm_last(load(spark, data_dir, "credit_card_balance"))
     return conform(df, "SK_ID_CURR bigint, " + ", ".join(f"CC_EXP_{s}_LAST double" for s in CARD_SMOOTHED_SERIES))
 
 
@@ -521,8 +520,7 @@ def card_horizon_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     from riskfold.functions.arith import safe_name
     from riskfold.plans import credit_card as cc
     from riskfold.plans.specs import CREDIT_CARD_TIME_AGG
-    df = cc.prepared(load(spark, data_dir, "credit_card_balance"))
-    df = df.groupBy("SK_ID_CURR").agg(*cc.horizon_columns(df))
+    df = cc.horizons(load(spark, data_dir, "credit_card_balance"))
     types = {("SK_DPD", "max"): "int", ("SK_DPD", "sum"): "bigint"}
     ddl = ", ".join(f"INS_{h}M_{safe_name(c)}_{s.upper()} {types.get((c, s), 'double')}"
                     for h in cc.HORIZONS for c, stats in CREDIT_CARD_TIME_AGG.items() for s in stats)

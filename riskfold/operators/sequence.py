@@ -16,10 +16,6 @@ from riskfold.functions.arith import as_col
 from riskfold.operators.aggregate import stat_expr
 from riskfold.operators.quantiles import exact_quantiles
 
-# Trailing weights below this share of the newest row's weight are dropped.
-EWM_TOLERANCE = 1e-17
-
-
 # Largest group table joined back by broadcast; larger ones use a shuffled join.
 BROADCAST_GROUPS = 200_000
 
@@ -82,9 +78,8 @@ def with_group_sum(df, keys, col, name):
     return with_group_stats(df, keys, [(name, "sum", col)])
 
 
-def ewm_horizon(alpha: float, tolerance: float = EWM_TOLERANCE) -> int:
-    """Rows back after which a weight (1 - alpha)^k falls below ``tolerance``."""
-    return max(1, math.ceil(math.log(tolerance) / math.log(1.0 - alpha)))
+def _usable(x: Column) -> Column:
+    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
 def ewm_mean(df: DataFrame, partition: Sequence[str], order: Sequence[Column],
@@ -93,53 +88,86 @@ def ewm_mean(df: DataFrame, partition: Sequence[str], order: Sequence[Column],
     """Running exponentially weighted mean of each column within ``partition``.
 
     At each row ``EWM = sum (1-alpha)^k x_k / sum (1-alpha)^k`` over the current
-    and earlier rows whose value is present and finite, ``k`` counting rows back.
+    and all earlier rows whose value is present and finite, ``k`` counting rows back.
     Missing rows add no weight but still age older rows; before the first usable
     value the result is missing.
 
-    The weighted sums are evaluated at rows holding a value, over the last
-    ``ewm_horizon(alpha)`` rows (older weights are below 1e-17 of the newest), and
-    carried forward to the following rows with ``last(ignorenulls)``: adding a step
-    scales numerator and denominator alike, so the mean only changes at a value.
-    Everything stays JVM-side window work; the frame is bounded, so the cost is
-    linear in the series length.
+    Both sums are plain running sums of values scaled up by their place, which a
+    double can hold for a block of rows; longer series carry the finished blocks'
+    sums along.  The mean only changes at a value, so it is taken there and handed
+    on to the rows that follow.
     """
     out = list(out) if out is not None else [f"EWM_{c}" for c in cols]
     beta = 1.0 - alpha
-    horizon = ewm_horizon(alpha)
+    block = max(1, int(100 / -math.log10(beta)))
     w = Window.partitionBy(*partition).orderBy(*order)
     rn = row_number or "_ewm_rn"
     res = df.withColumn(rn, F.row_number().over(w))
-    frame = w.rowsBetween(-horizon, 0)
-    carry = w.rowsBetween(Window.unboundedPreceding, 0)
+    place = (F.col(rn) - 1) % block
+    res = res.withColumn("_ewm_block", F.floor((F.col(rn) - 1) / block))
+    inside = Window.partitionBy(*partition, "_ewm_block").orderBy(rn).rowsBetween(Window.unboundedPreceding, 0)
+    up_to = Window.partitionBy(*partition).orderBy(rn)
     for c, o in zip(cols, out):
         x = F.col(f"`{c}`").cast("double")
-        usable = x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
-        pts = F.collect_list(F.when(usable, F.struct(F.col(rn).alias("i"), x.alias("v")))).over(frame)
-        cur = F.col(rn)
-        num = F.aggregate(pts, F.lit(0.0), lambda acc, p: acc + F.pow(F.lit(beta), cur - p["i"]) * p["v"])
-        den = F.aggregate(pts, F.lit(0.0), lambda acc, p: acc + F.pow(F.lit(beta), cur - p["i"]))
-        res = res.withColumn(o, F.when(usable, num / den))
-        res = res.withColumn(o, F.last(F.col(o), ignorenulls=True).over(carry))
+        for name, v in (("_num", x), ("_den", F.lit(1.0))):
+            scaled = F.when(_usable(x), v * F.pow(F.lit(beta), -place))
+            res = res.withColumn(name, F.coalesce(F.sum(scaled).over(inside), F.lit(0.0)) * F.pow(F.lit(beta), place))
+        full = F.when(place == block - 1, F.struct("_num", "_den"))
+        res = res.withColumn("_full", F.collect_list(full).over(up_to.rowsBetween(Window.unboundedPreceding, -1)))
+
+        def total(name):
+            before = F.aggregate("_full", F.lit(0.0), lambda acc, b: acc * F.lit(beta ** block) + b[name])
+            return F.col(name) + before * F.pow(F.lit(beta), place + 1)
+        res = res.withColumn(o, F.when(_usable(x), total("_num") / total("_den")))
+        res = res.withColumn(o, F.last(F.col(o), ignorenulls=True).over(
+            up_to.rowsBetween(Window.unboundedPreceding, 0)))
+    res = res.drop("_num", "_den", "_full", "_ewm_block")
     if row_number is None:
         res = res.drop(rn)
     return res
 
 
-def ewm_last(df: DataFrame, key: str, partition: Sequence[str], order: Sequence[Column],
-             cols: Sequence[str], alpha: float, names: Sequence[str],
-             key_order: Sequence[str]) -> DataFrame:
-    """Final exponentially weighted mean per ``key``.
+def ewm_final(df: DataFrame, partition: Sequence[str], time: str, cols: Sequence[str], alpha: float,
+              names: Sequence[str], newest: str) -> DataFrame:
+    """The last :func:`ewm_mean` of each series (``partition``), and its greatest ``time`` as ``newest``.
 
-    The running means of :func:`ewm_mean` are computed per series (``partition``),
-    then each key keeps the value at its last row ordered by ``key_order`` and
-    the in-series position, skipping rows where the mean is missing.
+    Rows of one ``time`` are ordered by the column's own value, descending, missing ones last.
+    Rows are summed up per time first and these sums per series, so all columns share one pass
+    although each has its own order.
     """
-    tmp = [f"_ewm_{i}" for i in range(len(cols))]
-    running = ewm_mean(df, partition, order, cols, alpha, tmp, row_number="_ewm_pos")
-    pos = F.struct(*[F.col(c) for c in key_order], F.col("_ewm_pos"))
-    return (running.groupBy(key)
-            .agg(*[stat_expr(F.col(t), "last", order=pos).alias(n) for t, n in zip(tmp, names)]))
+    beta = F.lit(1.0 - alpha)
+    fields = [f"_{i}" for i in range(len(cols))]
+    start = F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den"), F.lit(0).alias("gap"))
+
+    def step(acc, part, rows):
+        # ``gap`` counts the rows since the last value; weights are relative to that value's row.
+        aged = F.pow(beta, acc["gap"] + rows - part["gap"])
+        return F.when(part["den"] > 0, F.struct(
+            (acc["num"] * aged + part["num"]).alias("num"), (acc["den"] * aged + part["den"]).alias("den"),
+            part["gap"].alias("gap"))).otherwise(F.struct(
+                acc["num"].alias("num"), acc["den"].alias("den"), (acc["gap"] + rows).alias("gap")))
+
+    def one_time(field):
+        ordered = F.array_sort(F.transform("_rows", lambda r: F.struct(r[field].isNull().alias("none"),
+                                                                       (-r[field]).alias("v"))))
+
+        def single(r):
+            used = _usable(r["v"])
+            return F.struct(F.when(used, -r["v"]).otherwise(0.0).alias("num"),
+                            F.when(used, 1.0).otherwise(0.0).alias("den"), F.when(used, 0).otherwise(1).alias("gap"))
+        return F.aggregate(ordered, start, lambda acc, r: step(acc, single(r), F.lit(1)))
+
+    values = F.struct(*[F.col(f"`{c}`").cast("double").alias(f) for c, f in zip(cols, fields)])
+    times = df.groupBy(*partition, time).agg(F.collect_list(values).alias("_rows"))
+    times = times.select(*partition, F.struct(F.col(time).alias("time"), F.size("_rows").alias("rows"),
+                                              *[one_time(f).alias(f) for f in fields]).alias("_t"))
+    series = times.groupBy(*partition).agg(F.array_sort(F.collect_list("_t")).alias("_ts"), F.max("_t.time").alias(newest))
+
+    def whole(field):
+        return F.aggregate("_ts", start, lambda acc, t: step(acc, t[field], t["rows"])).alias(field)
+    sums = series.select(*partition, newest, *[whole(f) for f in fields])
+    return sums.select(*partition, newest, *[F.when(F.col(f)["den"] > 0, F.col(f)["num"] / F.col(f)["den"]).alias(n)
+                                             for f, n in zip(fields, names)])
 
 
 def latest_row(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],

@@ -57,3 +57,15 @@ def test_ewm_matches_pandas_on_long_series(spark):
                     for r in ewm_mean(df, ["k"], [F.col("t")], ["x"], 0.7, ["e"]).orderBy("t").collect()])
     want = pd.Series(x).ewm(alpha=0.7).mean().to_numpy()
     assert np.allclose(got, want, rtol=1e-9, atol=1e-12, equal_nan=True)
+
+
+def test_ewm_keeps_a_huge_old_value(spark):
+    import pandas as pd
+    from riskfold.operators.sequence import ewm_final
+    x = [1e30] + [0.0] * 50 + [None] * 400 + [0.0] * 3
+    df = spark.createDataFrame(list(enumerate(x)), "t int, x double").withColumn("k", F.lit(1))
+    want = pd.Series(x, dtype="float64").ewm(alpha=0.7).mean().to_numpy()
+    got = [r.e for r in ewm_mean(df, ["k"], [F.col("t")], ["x"], 0.7, ["e"]).orderBy("t").collect()]
+    assert all(math.isclose(g, e, rel_tol=1e-6) for g, e in zip(got[:451], want[:451]))
+    last = ewm_final(df.where("t <= 450"), ["k"], "t", ["x"], 0.7, ["e"], newest="t").first()
+    assert last.t == 450 and math.isclose(last.e, want[450], rel_tol=1e-6)
