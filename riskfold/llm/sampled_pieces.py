@@ -17,6 +17,8 @@ SPACE_MARK = "▁"
 SPACE = 32
 # Log weight of a byte piece, which is only likely where no other piece fits.
 BYTE_WEIGHT = -25.0
+# A lattice takes far more memory than its text, so fewer bytes are worked on at once.
+LATTICE_BYTES = 1 << 19
 
 
 @dataclass
@@ -207,7 +209,7 @@ def encode_texts(docs: DataFrame, model_path: str, key: str = "doc_id", seed: in
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = build_pieces(vocabulary, sharpness)
-        for batch, data, offsets in slices(batches):
+        for batch, data, offsets in slices(batches, max_bytes=LATTICE_BYTES):
             column = batch.column(0)
             keys = column.cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False)
             ids, places = sample_pieces(pieces, data, offsets, keys, seed)
