@@ -189,3 +189,22 @@ def test_top_k_and_split(spark):
     both = stack_tables([spark.createDataFrame([(1, 1)], "k int, y int"), spark.createDataFrame([(2,)], "k int")])
     lab, unlab, feats = split_labelled(both, "y", "k")
     assert lab.count() == 1 and unlab.count() == 1 and feats == []
+
+
+def test_folds_are_even_in_each_class_and_ignore_row_order(spark):
+    from riskfold.operators.model import stratified_folds
+    df = spark.range(1003).selectExpr("id", "int(id % 7 = 0) as y")
+    got = {r["id"]: r["_fold"] for r in stratified_folds(df, "id", "y").collect()}
+    assert len(got) == 1003
+    for is_seventh in (True, False):
+        sizes = [sum(f == k for i, f in got.items() if (i % 7 == 0) == is_seventh) for k in range(5)]
+        assert max(sizes) - min(sizes) <= 1
+    again = stratified_folds(df.orderBy(F.desc("id")).repartition(3), "id", "y")
+    assert {r["id"]: r["_fold"] for r in again.collect()} == got
+
+
+def test_cross_validation_scores_and_refits(spark):
+    from riskfold.operators.model import cross_validate
+    df = spark.range(300).selectExpr("id as SK_ID_CURR", "double(id % 10) as x", "int(id % 10 >= 7 or id % 13 = 0) as y")
+    model, scores = cross_validate(df, ["x"], "y", [0.01, 1.0])
+    assert len(scores) == 2 and min(s for _, s in scores) > 0.8 and model.coefficients[0] > 0
