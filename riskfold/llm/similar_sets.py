@@ -137,19 +137,24 @@ def _other_pairs(prefixes: DataFrame) -> DataFrame:
 
     ``prefixes`` has ``rep, label, n, tokens``.  Only tokens that two groups share matter.  The
     group with most sets at a token is never paired with itself, so a large group costs one
-    pass and no square.  A pair's common tokens and the last place they reach bound its overlap.
+    pass and no square.  Before its first common token a pair has nothing in common, so what is
+    left of both sets from there on must be enough; a set that falls short of that even with the
+    smallest set at a token is not joined there.  A pair's common tokens and the last place they
+    reach bound its overlap.
     """
     rows = prefixes.select("rep", "label", "n", F.posexplode("tokens").alias("at", "token"))
     shared = rows.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     shared = cut_lineage(shared.select("token"))
     rows = cut_lineage(maybe_in(rows, ["token"], shared).join(shared, "token"))
-    main = (rows.groupBy("token", "label").count()
-            .groupBy("token").agg(F.max_by("label", F.struct("count", "label")).alias("main")))
-    rows = rows.join(main, "token")
+    main = (rows.groupBy("token", "label").agg(F.count("*").alias("count"), F.min("n").alias("least"))
+            .groupBy("token").agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.min("least").alias("least")))
+    rows = (rows.join(main, "token")
+            .where(f"{100 + LEAST_PERCENT} * (n - at) >= {LEAST_PERCENT} * (n + least)"))
     one, two = rows.where("label != main").alias("one"), rows.alias("two")
     fits = (F.expr("one.token = two.token and one.label != two.label")
             & F.expr("two.label = two.main or one.rep < two.rep")
-            & F.expr(f"100 * least(one.n, two.n) >= {LEAST_PERCENT} * greatest(one.n, two.n)"))
+            & F.expr(f"100 * least(one.n, two.n) >= {LEAST_PERCENT} * greatest(one.n, two.n)")
+            & F.expr(f"{100 + LEAST_PERCENT} * least(one.n - one.at, two.n - two.at) >= {LEAST_PERCENT} * (one.n + two.n)"))
     met = one.join(two, fits).select(
         F.least("one.rep", "two.rep").alias("a"), F.greatest("one.rep", "two.rep").alias("b"),
         F.expr("one.n + two.n").alias("n"),
