@@ -201,10 +201,9 @@ def bureau_duration_group_means(spark: SparkSession, data_dir: str) -> DataFrame
 def bureau_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each applicant's external loans in each status and loan type."""
     from riskfold.operators.aggregate import category_shares_long
-    from riskfold.operators.encode import fit_vocabulary
     bureau = load(spark, data_dir, "bureau")
     cols = ["CREDIT_ACTIVE", "CREDIT_TYPE"]
-    df = category_shares_long(bureau, "SK_ID_CURR", cols, fit_vocabulary(bureau, cols))
+    df = category_shares_long(bureau, "SK_ID_CURR", cols)
     return conform(df, "SK_ID_CURR bigint, column_name string, value string, share double")
 
 
@@ -312,11 +311,9 @@ def previous_recent_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 def previous_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each applicant's earlier applications in each value of eight categorical columns."""
     from riskfold.operators.aggregate import category_shares_long
-    from riskfold.operators.encode import fit_vocabulary
     from riskfold.plans.specs import PREVIOUS_SHARE_COLUMNS
     prev = load(spark, data_dir, "previous_application")
-    df = category_shares_long(prev, "SK_ID_CURR", PREVIOUS_SHARE_COLUMNS,
-                              fit_vocabulary(prev, PREVIOUS_SHARE_COLUMNS))
+    df = category_shares_long(prev, "SK_ID_CURR", PREVIOUS_SHARE_COLUMNS)
     return conform(df, "SK_ID_CURR bigint, column_name string, value string, share double")
 
 
@@ -555,20 +552,38 @@ def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_feature_matrix(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    """Build the feature matrix and write it (replacing an earlier copy) for modeling."""
+    """Build the feature matrix and write it to a path that must not exist yet."""
     from riskfold.sources import write_features
     write_features(build_feature_matrix(spark, data_dir), out_path)
 
 
+def _matrix_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the matrices built from ``data_dir`` are kept in the shared folder."""
+    import hashlib
+    import os
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return os.path.join(shared_folder(spark), "feature_matrix", name)
+
+
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide per-applicant feature table, materialised for modeling.
+    """The wide per-applicant feature table, written to the shared folder for modeling.
 
-    The plan is checkpointed to the cluster's shared checkpoint folder (or
-    persisted when none is configured), which both cuts its long lineage and
-    keeps it for the modeling steps.
+    Every run writes a new copy, which :func:`stored_features` then reads, in later sessions too.
     """
-    from riskfold.session import cut_lineage
-    return cut_lineage(build_feature_matrix(spark, data_dir))
+    import os
+    from riskfold.sources import run_folder
+    path = os.path.join(run_folder(_matrix_folder(spark, data_dir)), "features")
+    write_feature_matrix(spark, data_dir, path)
+    return spark.read.parquet(path)
+
+
+def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest stored feature matrix; it is built first if there is none or a table changed since."""
+    import os
+    from riskfold.sources import CREDIT_TABLES, current_run, table_path
+    tables = [table_path(data_dir, t) for t in CREDIT_TABLES]
+    run = current_run(spark, _matrix_folder(spark, data_dir), "features", tables)
+    return spark.read.parquet(os.path.join(run, "features")) if run else feature_matrix(spark, data_dir)
 
 
 # --------------------------------------------------------------------------- profiling
@@ -641,9 +656,9 @@ def ingest_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
 
     A file lacking a declared column or storing it with another type fails the
     job.  Every run writes a complete set of copies into its own new folder
-    under ``out_dir`` (see :func:`ingest_copies_folder`), so a rerun after a
-    stop replaces the previous set instead of appending to it, and nothing is
-    deleted.  The report is computed from the copies just written.
+    under ``out_dir``.  The report, computed from the copies just written, comes
+    last and marks the set as complete: ``current_run(spark, out_dir, "report")``
+    finds the newest such set, so a rerun replaces what a stopped run left.
     """
     import os
     from riskfold.operators.profile import count_duplicates
@@ -665,8 +680,8 @@ def ingest_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
         parts.append((name, r["rows"], len(schema.fields), r["null_keys"], d["repeated_rows"]))
     report = spark.createDataFrame(parts, "table string, rows bigint, columns int, null_keys bigint, "
                                           "repeated_rows bigint")
-    report.ingest_folder = out_dir
-    return report
+    write_table(report, os.path.join(out_dir, "report"))
+    return spark.read.parquet(os.path.join(out_dir, "report"))
 
 
 def ingest_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -855,7 +870,9 @@ def label_profile_report(spark: SparkSession, data_dir: str, table: str = "previ
 
     Long form (section, column_name, item, metric, value): column types and
     non-null counts, missing shares, duplicate rows, numeric summaries,
-    category frequencies, and default rates per category weighted by child rows.
+    category frequencies, default rates per category weighted by child rows,
+    histograms of numeric columns (``item`` is the lower bound of a bin) and
+    correlations of all pairs of numeric columns, the label included.
     """
     from riskfold.operators import profile as P
     from riskfold.operators.relate import attach_label
@@ -868,7 +885,6 @@ def label_profile_report(spark: SparkSession, data_dir: str, table: str = "previ
         labelled = attach_label(df, labels, "SK_ID_CURR", bridge=bridge, bridge_key="SK_ID_BUREAU")
     texts = P.text_columns(df)
     nums = P.numeric_columns(df, [c for c in df.columns if c.startswith("SK_ID_")])
-    val = F.col("value").cast("double")
     parts = [
         P.profile_schema(df, table).select(F.lit("schema").alias("section"), "column_name",
                                            F.col("data_type").alias("item"), F.lit("non_null").alias("metric"),
@@ -881,13 +897,19 @@ def label_profile_report(spark: SparkSession, data_dir: str, table: str = "previ
                                       F.col("duplicates").cast("double").alias("value")),
     ]
     if nums:
-        summary = P.describe_numeric(df, nums, exact=False)
+        summary = P.describe_numeric(df, nums)
         stats = ["count", "mean", "std", "min", "q25", "median", "q75", "max"]
         parts.append(summary.select(F.lit("numeric").alias("section"), "column_name", F.lit("").alias("item"),
                                     F.explode(F.array(*[F.struct(F.lit(s).alias("metric"),
                                                                  F.col(s).cast("double").alias("value"))
                                                         for s in stats])).alias("e"))
                      .select("section", "column_name", "item", "e.metric", "e.value"))
+        parts.append(P.histogram(df, nums, 20).select(
+            F.lit("distribution").alias("section"), "column_name", F.col("lower").cast("string").alias("item"),
+            F.lit("count").alias("metric"), F.col("count").cast("double").alias("value")))
+        parts.append(P.correlation_matrix(labelled, [*nums, "TARGET"]).select(
+            F.lit("correlation").alias("section"), F.col("column_a").alias("column_name"),
+            F.col("column_b").alias("item"), F.lit("r").alias("metric"), F.col("r").alias("value")))
     if texts:
         vc = P.value_counts(df, texts)
         parts.append(vc.select(F.lit("frequency").alias("section"), "column_name", F.col("value").alias("item"),
@@ -896,7 +918,6 @@ def label_profile_report(spark: SparkSession, data_dir: str, table: str = "previ
         parts.append(tr.select(F.lit("default_rate").alias("section"), "column_name",
                                F.col("value").alias("item"), F.lit("rate").alias("metric"),
                                F.col("rate").alias("value")))
-    del val
     return _union(parts)
 
 
@@ -976,16 +997,11 @@ def ext_source_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "score_name string, n bigint, positives bigint, auc double")
 
 
-def _matrix_for_model(spark, data_dir):
-    from riskfold.session import cut_lineage
-    return cut_lineage(build_feature_matrix(spark, data_dir))
-
-
 def select_by_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features of the matrix with their averaged boosted-tree importance and keep flag."""
     from riskfold.operators import model as M
     from riskfold.plans.modeling import imputed_training_rows
-    train, features = imputed_training_rows(_matrix_for_model(spark, data_dir))
+    train, features = imputed_training_rows(stored_features(spark, data_dir))
     return M.select_by_importance(train, features, "TARGET")
 
 
@@ -993,7 +1009,7 @@ def grid_search_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean cross-validated ROC AUC per regularisation strength; the best one is refitted."""
     from riskfold.operators import model as M
     from riskfold.plans.modeling import imputed_training_rows
-    train, features = imputed_training_rows(_matrix_for_model(spark, data_dir))
+    train, features = imputed_training_rows(stored_features(spark, data_dir))
     train = M.standardize(train, M.fit_moments(train, features))
     grid = [0.003, 0.01, 0.03]
     _, metrics = M.cross_validate(train, features, "TARGET", grid)
@@ -1002,14 +1018,32 @@ def grid_search_auc(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "C double, mean_auc double, chosen boolean")
 
 
-def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Default probability for every unlabelled applicant from the full feature matrix."""
-    import logging
+def _training_run(spark: SparkSession, data_dir: str) -> str:
+    """Fits the model once and writes its ``scores`` and ``report`` into a new folder, which it returns."""
+    import os
     from riskfold.plans.modeling import train_and_score as fit_and_score
-    scores, report = fit_and_score(_matrix_for_model(spark, data_dir))
-    logging.getLogger(__name__).info("clip bounds %s; dropped %d features; cv auc %s",
-                                     report.clip_bounds, len(report.dropped_features), report.cv_auc)
-    return conform(scores, "SK_ID_CURR bigint, TARGET double")
+    from riskfold.sources import run_folder, write_scores, write_table
+    scores, report = fit_and_score(stored_features(spark, data_dir))
+    run = run_folder(os.path.join(shared_folder(spark), "training_runs"))
+    write_scores(conform(scores, "SK_ID_CURR bigint, TARGET double"), "SK_ID_CURR", "TARGET", os.path.join(run, "scores"))
+    write_table(report.table(spark), os.path.join(run, "report"))
+    return run
+
+
+def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default probability for every unlabelled applicant from the full feature matrix.
+
+    Scores and the report of the run are written to the shared folder.
+    """
+    return spark.read.parquet(f"{_training_run(spark, data_dir)}/scores")
+
+
+def train_and_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one training run did: clip bounds and shares, dropped features, cross-validated AUC.
+
+    The scores of the same run are written beside it.
+    """
+    return spark.read.parquet(f"{_training_run(spark, data_dir)}/report")
 
 
 def score_applicants(spark: SparkSession, data_dir: str, out_path: str) -> None:

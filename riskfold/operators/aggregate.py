@@ -247,22 +247,24 @@ def aggregate_nested(df: DataFrame, key: str, entity: str, inner: Sequence[Colum
 
 
 def category_shares_long(df: DataFrame, key: str, cols: Sequence[str],
-                         vocab: Mapping[str, Sequence[str]],
+                         vocab: Mapping[str, Sequence[str]] | None = None,
                          names: tuple[str, str, str] = ("column_name", "value", "share")) -> DataFrame:
     """Long-form shares: one row per key, column and vocabulary value, zeros included.
 
-    One ``groupBy(key)`` computes every share as a conditional mean; the wide
-    row is then unfolded with ``explode`` (no join with the vocabulary).
+    Rows are counted by key and value, then joined to every value of the column's vocabulary (by
+    default all its distinct values), so any number of values will do.
     Missing values count in the denominator only.
     """
-    entries = []
-    for c in cols:
-        for v in vocab[c]:
-            share = F.avg(flag(F.col(c) == F.lit(v)).cast("double"))
-            entries.append(F.struct(F.lit(c).alias(names[0]), F.lit(v).alias(names[1]),
-                                    share.alias(names[2])))
-    if not entries:
-        return df.sparkSession.createDataFrame([], f"{key} bigint, {names[0]} string, "
-                                                   f"{names[1]} string, {names[2]} double")
-    wide = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.array(*entries).alias("_s"))
-    return wide.select(key, F.explode("_s").alias("_e")).select(key, "_e.*")
+    entries = [F.struct(F.lit(c).alias("_column"), F.col(c).cast("string").alias("_value")) for c in cols]
+    long = df.select(F.col(key), F.explode(F.array(*entries)).alias("_e")).select(key, "_e.*")
+    if vocab is None:
+        levels = long.where("_value is not null").select("_column", "_value").distinct()
+    else:
+        levels = df.sparkSession.createDataFrame([(c, v) for c in cols for v in vocab[c]],
+                                                 "_column string, _value string")
+    long = long.where(F.col(key).isNotNull())
+    counts = long.groupBy(key, "_column", "_value").agg(F.count("*").alias("_n"))
+    wanted = counts.groupBy(key, "_column").agg(F.sum("_n").alias("_rows")).join(levels, "_column")
+    share = F.coalesce("_n", F.lit(0)) / F.col("_rows")
+    return wanted.join(counts.where("_value is not null"), [key, "_column", "_value"], "left").select(
+        key, F.col("_column").alias(names[0]), F.col("_value").alias(names[1]), share.alias(names[2]))

@@ -1,8 +1,7 @@
 """Encoding and binning: one-hot indicators, target encoding, fixed and quantile bins.
 
-Fitting steps (vocabularies, encodings, quantile edges) produce small tables of
-bounded size; they are size-checked, brought to the driver and applied as
-literal expressions, so applying them never joins or shuffles the data.
+Fitted encodings and quantile edges that are small are applied as literal expressions, so the data
+is neither joined nor shuffled; encodings with more levels are joined.
 """
 
 from __future__ import annotations
@@ -14,19 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.functions.arith import as_col, safe_name
+from riskfold.session import cut_lineage
 
-# Largest vocabulary or encoding table brought to the driver.
-MAX_LEVELS = 100_000
+# Encodings with more levels than this are joined instead of written into the plan.
+LITERAL_LEVELS = 10_000
 
 # Target-encoding smoothing: weight 1 / (1 + exp(-(n - MIN_SAMPLES_LEAF) / SMOOTHING)).
 MIN_SAMPLES_LEAF = 20
 SMOOTHING = 10.0
 
 
-class TooManyLevels(ValueError):
-    """A fitted table exceeds :data:`MAX_LEVELS` and will not be brought to the driver."""
-
-
 def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """(column_name, value) pairs of ``cols`` as strings, one per row and column."""
     return df.select(F.explode(F.array(*[
@@ -34,16 +30,12 @@ def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         for c in cols])).alias("_p")).select("_p.column_name", "_p.value")
 
 
-def fit_vocabulary(df: DataFrame, cols: Sequence[str], cap: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """Sorted distinct non-null values of each column (exact match)."""
+def fit_vocabulary(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
+    """Sorted distinct non-null values of each column (exact match), for values that become columns."""
     if not cols:
         return {}
-    levels = (_long_values(df, cols).where(F.col("value").isNotNull()).distinct()
-              .limit(cap + 1).collect())
-    if len(levels) > cap:
-        raise TooManyLevels(f"more than {cap} categories in {list(cols)}")
     vocab: dict[str, list[str]] = {c: [] for c in cols}
-    for r in levels:
+    for r in _long_values(df, cols).where(F.col("value").isNotNull()).distinct().collect():
         vocab[r["column_name"]].append(r["value"])
     return {c: sorted(v) for c, v in vocab.items()}
 
@@ -94,14 +86,22 @@ def fit_target_encoding(train: DataFrame, cols: Sequence[str], label: str) -> Da
 def apply_target_encoding(df: DataFrame, table: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Replace each column by its encoded value; unseen values get the prior.
 
-    The fitted table is size-checked and applied as literal maps (no join).
+    A small fitted table is applied as literal maps; one with over ``LITERAL_LEVELS`` rows is
+    joined, column by column.
     """
-    rows = table.limit(MAX_LEVELS + 1).collect()
-    if len(rows) > MAX_LEVELS:
-        raise TooManyLevels("target encoding table too large to apply as literals")
+    rows = table.limit(LITERAL_LEVELS + 1).collect()
     if not rows:
         return df
     prior = rows[0]["prior"]
+    if len(rows) > LITERAL_LEVELS:
+        names = df.columns
+        table = cut_lineage(table)
+        for c in cols:
+            levels = table.where(F.col("column_name") == c).select(F.col("value").alias("_value"),
+                                                                   F.col("encoded").alias("_encoded"))
+            df = df.join(levels, as_col(c).cast("string").eqNullSafe(F.col("_value")), "left")
+            df = df.withColumn(c, F.coalesce("_encoded", F.lit(prior).cast("double"))).select(*names)
+        return df
     by_col: dict[str, dict] = {c: {} for c in cols}
     null_level: dict[str, float] = {}
     for r in rows:

@@ -171,9 +171,9 @@ def with_birth_quintile(df: DataFrame, col: str = "DAYS_BIRTH",
     return bin_quantiles(df, col, 5, out)
 
 
-def with_income_by_organization(df: DataFrame) -> DataFrame:
+def with_income_by_organization(df: DataFrame, organization: str = "ORGANIZATION_TYPE") -> DataFrame:
     """Median income of the applicant's exact organisation type (null is its own group)."""
-    return with_group_stats(df, ["ORGANIZATION_TYPE"],
+    return with_group_stats(df, [organization],
                             [("NEW_INC_BY_ORG", "median", "AMT_INCOME_TOTAL")])
 
 
@@ -204,11 +204,14 @@ def application_features(train: DataFrame, test: DataFrame, encode: bool = True)
     """The application feature block, one row per applicant of both tables.
 
     Text columns are target-encoded (fitted on labelled rows only); the asset code
-    is derived from the raw Y/N flags before encoding, so it carries information.
+    is derived from the raw Y/N flags before encoding, so it carries information, and
+    organisations and cohorts are told apart by their texts, since encodings can be equal.
     Sentinels are nulled, then document, score, ratio, household, band, quantile,
     organisation and cohort features are added, and low-value columns dropped.
     """
     df = stack_applicants(train, test).withColumn("FLAG_ASSET", asset_flag())
+    groups = {c: f"_text_{c}" for c in APPLICATION_COHORT if c in train.columns}
+    df = df.withColumns({text: F.col(c) for c, text in groups.items()})
     if encode:
         texts = string_columns(train, exclude=[KEY, LABEL])
         table = fit_target_encoding(train, texts, LABEL)
@@ -225,9 +228,9 @@ def application_features(train: DataFrame, test: DataFrame, encode: bool = True)
     # The encoded, derived rows feed three group-statistics fits and the final
     # projection; materialising them once keeps those plans short.
     df = cut_lineage(df)
-    df = with_income_by_organization(df)
+    df = with_income_by_organization(df, groups["ORGANIZATION_TYPE"])
     df = with_birth_quintile(df)
-    df = with_cohort_stats(df)
+    df = with_cohort_stats(df, [groups.get(c, c) for c in APPLICATION_COHORT]).drop(*groups.values())
     kept = {f"FLAG_DOCUMENT_{i}" for i in APPLICATION_KEPT_DOCUMENTS}
     drop = list(APPLICATION_DROP_COLUMNS) + [c for c in DOCUMENT_FLAGS if c not in kept]
     return df.drop(*drop)

@@ -43,7 +43,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not root:
         if not re.match(r"local(\[|$)", sc.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="riskfold-")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="riskfold-"))
+        root = sc.getCheckpointDir()
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root

@@ -1,11 +1,11 @@
 """Declared schemas, readers and writers for the credit source tables."""
 
 from riskfold.sources.schemas import CREDIT_TABLES, TABLE_DDL, ddl_schema, table_schema
-from riskfold.sources.sinks import run_folder, write_features, write_scores, write_table
+from riskfold.sources.sinks import current_run, run_folder, write_features, write_scores, write_table
 from riskfold.sources.tables import SchemaMismatch, check_schema, load, read_table, table_path
 
 __all__ = [
-    "CREDIT_TABLES", "TABLE_DDL", "run_folder", "ddl_schema", "table_schema", "write_features",
+    "CREDIT_TABLES", "TABLE_DDL", "current_run", "run_folder", "ddl_schema", "table_schema", "write_features",
     "write_scores", "write_table", "SchemaMismatch", "check_schema", "load", "read_table",
     "table_path",
 ]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from riskfold import jobs
+from riskfold.sources import current_run
 
 D = data_dir("0.01")
 
@@ -156,16 +157,18 @@ def test_apply_per_group_matches_pandas(spark):
 
 def test_ingest_writes_typed_copies_and_reruns_replace(spark):
     out = tempfile.mkdtemp(prefix="riskfold-ingest-")
-    first_report = jobs.ingest_tables(spark, D, out)
-    first = {r["table"]: r["rows"] for r in first_report.collect()}
-    again_report = jobs.ingest_tables(spark, D, out)
-    again = {r["table"]: r for r in again_report.collect()}
-    assert first_report.ingest_folder != again_report.ingest_folder
+    first = {r["table"]: r["rows"] for r in jobs.ingest_tables(spark, D, out).collect()}
+    replaced = current_run(spark, out, "report")
+    again = {r["table"]: r for r in jobs.ingest_tables(spark, D, out).collect()}
+    current = current_run(spark, out, "report")
+    assert current != replaced
+    # A run that stopped before its report is passed over.
+    os.makedirs(os.path.join(out, "run-99999999999999999999-stopped", "bureau.parquet"))
+    assert current_run(spark, out, "report") == current
     for t, rows in first.items():
         assert again[t]["rows"] == rows == len(table(t))
         assert again[t]["null_keys"] == 0
-        copy = spark.read.parquet(os.path.join(again_report.ingest_folder, f"{t}.parquet"))
-        assert copy.count() == rows
+        assert spark.read.parquet(os.path.join(current, f"{t}.parquet")).count() == rows
 
 
 def test_ingest_rejects_mistyped_column(spark):
@@ -176,12 +179,55 @@ def test_ingest_rejects_mistyped_column(spark):
                    schema=ddl_schema("SK_ID_BUREAU bigint, MONTHS_BALANCE double, STATUS string"))
 
 
-def test_train_and_score_laws(spark):
-    from riskfold.plans.modeling import train_and_score
-    scores, report = train_and_score(jobs.build_feature_matrix(spark, D))
-    got = scores.toPandas()
+def test_training_run_laws(spark):
+    report = jobs.train_and_score_report(spark, D)
+    run = os.path.dirname(os.path.dirname(report.inputFiles()[0]))
+    got = spark.read.parquet(os.path.join(run, "scores")).toPandas()
     test_ids = set(table("application_test")["SK_ID_CURR"])
     assert len(got) == len(test_ids) and set(got["SK_ID_CURR"]) == test_ids
     assert got["TARGET"].notna().all() and got["TARGET"].between(0, 1).all()
-    assert report.cv_auc is not None and report.cv_auc > 0.6
-    assert report.clip_bounds and all(lo < hi for lo, hi in report.clip_bounds.values())
+    found = {(r["section"], r["item"], r["metric"]): r["value"] for r in report.collect()}
+    assert found["model", "all", "cv_auc"] > 0.6
+    for want in jobs.clip_report(spark, D).where("column_name in ('AMT_INCOME_TOTAL', 'AMT_CREDIT')").collect():
+        for metric in ("lower", "upper", "pct_low", "pct_high"):
+            if ("clip", want["column_name"], metric) in found:
+                assert found["clip", want["column_name"], metric] == pytest.approx(want[metric])
+    assert any(section == "dropped" for section, _, _ in found)
+
+
+def test_kept_features_do_not_depend_on_row_order(spark):
+    from riskfold.operators.model import select_by_importance
+    r = np.random.default_rng(5)
+    x = r.normal(size=(600, 5))
+    rows = [(i, float(a[0] + a[1] > 0), *map(float, a), 1.0) for i, a in enumerate(x)]
+    names = [*[f"x{i}" for i in range(5)], "constant"]
+    kept = []
+    for order in (rows, rows[::-1]):
+        df = spark.createDataFrame(order, ["SK_ID_CURR", "TARGET", *names]).repartition(3)
+        kept.append({f["feature"] for f in select_by_importance(df, names, "TARGET").where("kept").collect()})
+    assert kept[0] == kept[1] and {"x0", "x1"} <= kept[0] and "constant" not in kept[0]
+
+
+def test_modeling_reads_the_stored_matrix(spark):
+    made = jobs.feature_matrix(spark, D)
+    assert sorted(jobs.stored_features(spark, D).inputFiles()) == sorted(made.inputFiles())
+
+
+def test_application_features_group_on_texts(spark):
+    block = jobs.application_features(spark, D).toPandas().set_index("SK_ID_CURR").sort_index()
+    for job in (jobs.income_by_organization, jobs.cohort_group_stats):
+        want = job(spark, D).toPandas().set_index("SK_ID_CURR").sort_index()
+        for c in [c for c in want.columns if c in block.columns]:
+            assert np.allclose(block[c].astype(float), want[c].astype(float), rtol=1e-9, equal_nan=True), c
+
+
+def test_label_profile_through_loans(spark):
+    got = jobs.label_profile_report(spark, D, "bureau_balance").toPandas()
+    months = table("bureau_balance")
+    assert {"schema", "numeric", "frequency", "default_rate", "distribution", "correlation"} <= set(got["section"])
+    counted = got[(got["section"] == "distribution") & (got["column_name"] == "MONTHS_BALANCE")]
+    assert counted["value"].sum() == len(months)
+    rows = (months.merge(table("bureau")[["SK_ID_BUREAU", "SK_ID_CURR"]].drop_duplicates(), on="SK_ID_BUREAU")
+            .merge(table("application_train")[["SK_ID_CURR", "TARGET"]], on="SK_ID_CURR"))
+    r = got.loc[got["section"] == "correlation", "value"].iloc[0]
+    assert np.isclose(r, rows["MONTHS_BALANCE"].corr(rows["TARGET"]))

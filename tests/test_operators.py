@@ -208,3 +208,19 @@ def test_cross_validation_scores_and_refits(spark):
     df = spark.range(300).selectExpr("id as SK_ID_CURR", "double(id % 10) as x", "int(id % 10 >= 7 or id % 13 = 0) as y")
     model, scores = cross_validate(df, ["x"], "y", [0.01, 1.0])
     assert len(scores) == 2 and min(s for _, s in scores) > 0.8 and model.coefficients[0] > 0
+
+
+def test_shares_of_very_many_categories(spark):
+    df = spark.range(120_000).selectExpr("id % 2 as k", "cast(id as string) as c")
+    got = category_shares_long(df, "k", ["c"]).selectExpr("count(*)", "count_if(share > 0)", "sum(share)").first()
+    assert got[:2] == (240_000, 120_000) and abs(got[2] - 2) < 1e-6
+
+
+def test_large_encodings_equal_small_ones(spark, monkeypatch):
+    from riskfold.operators import encode
+    df = spark.createDataFrame([("a", 1), ("a", 0), (None, 1), ("b", 0)] * 15 + [("c", 1)], "c string, y int")
+    table = encode.fit_target_encoding(df, ["c"], "y")
+    seen = df.unionByName(spark.createDataFrame([("new", 0)], df.schema))
+    want = sorted(r[0] for r in encode.apply_target_encoding(seen, table, ["c"]).collect())
+    monkeypatch.setattr(encode, "LITERAL_LEVELS", 1)
+    assert sorted(r[0] for r in encode.apply_target_encoding(seen, table, ["c"]).collect()) == pytest.approx(want)
