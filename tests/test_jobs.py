@@ -199,12 +199,13 @@ def test_kept_features_do_not_depend_on_row_order(spark):
     from riskfold.operators.model import select_by_importance
     r = np.random.default_rng(5)
     x = r.normal(size=(600, 5))
-    rows = [(i, float(a[0] + a[1] > 0), *map(float, a), 1.0) for i, a in enumerate(x)]
+    rows = [(i, float(a[0] + a[1] + e > 0), *map(float, a), 1.0)
+            for i, (a, e) in enumerate(zip(x, r.normal(scale=1.5, size=600)))]
     names = [*[f"x{i}" for i in range(5)], "constant"]
     kept = []
     for order in (rows, rows[::-1]):
         df = spark.createDataFrame(order, ["SK_ID_CURR", "TARGET", *names]).repartition(3)
-        kept.append({f["feature"] for f in select_by_importance(df, names, "TARGET").where("kept").collect()})
+        kept.append({f["feature"] for f in select_by_importance(df, names, "TARGET", seeds=[1]).where("kept").collect()})
     assert kept[0] == kept[1] and {"x0", "x1"} <= kept[0] and "constant" not in kept[0]
 
 
