@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskfold.llm.text_arrays import LOWER, PrefixHashes, shingles, slices, word_bounds
+from riskfold.llm.text_arrays import LOWER, PrefixHashes, run_hashes, shingles, slices, word_bounds
 
 K1, B = 1.2, 0.75
 # Scores held at once while passages are compared with items.
@@ -19,10 +19,8 @@ PASSAGE_SCORES = 1 << 20
 BLOCK_ITEMS = 32
 # One index holds so many bytes of item texts; more items make more indexes, each run over all texts.
 INDEX_BYTES = 16 << 20
-# A passage is looked at closely when it scores this share of what the item itself would.
-LEAST_SCORE = 0.5
-# The most frequent terms, up to this summed share of a score, are taken as present in every passage.
-USUAL_SCORE = 0.2
+# A question of fewer than RUN_WORDS words counts only where the passage scores this share of what the item itself would.
+LEAST_SCORE = 0.35
 # Share of the question's or the answer's word runs that must be in the passage.
 LEAST_OVERLAP = 0.5
 RUN_WORDS = 5
@@ -48,7 +46,11 @@ def _postings(starts: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.nda
 
 @dataclass
 class ItemIndex:
-    """Inverted index; weights are shares of the score that an item gives itself."""
+    """Inverted index; weights are shares of ``least``, the lowest score at which an item can be found in a passage.
+
+    ``least`` itself is a share of the score that the item gives itself.  ``runs`` has, by their
+    number of words, the runs of which every passage with an item has at least one.
+    """
 
     item_ids: np.ndarray
     words: list[np.ndarray]
@@ -60,12 +62,26 @@ class ItemIndex:
     block_starts: np.ndarray
     blocks: np.ndarray
     block_weights: np.ndarray
-    term_weights: np.ndarray
-    usual: np.ndarray
+    least: np.ndarray
+    runs: dict[int, np.ndarray]
     passage_words: int
 
 
-def build_index(items: pd.DataFrame) -> ItemIndex | None:
+def _least_of_half(part: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> float:
+    """No passage with ``LEAST_OVERLAP`` of the part's runs scores less; ``terms`` are sorted.
+
+    Each word's weight is dealt evenly to the runs it is in, so any set of runs weighs no more than
+    its words do together.
+    """
+    places = np.arange(len(part) - RUN_WORDS + 1)[:, None] + np.arange(RUN_WORDS)
+    runs = np.sort(np.unique(np.searchsorted(terms, part)[places], axis=0), axis=1)
+    new = np.concatenate((np.ones((len(runs), 1), bool), runs[:, 1:] != runs[:, :-1]), axis=1)
+    shares = weights / np.maximum(np.bincount(runs[new], minlength=len(terms)), 1)
+    dealt = np.sort(np.where(new, shares[runs], 0).sum(axis=1))
+    return float(dealt[:int(np.ceil(LEAST_OVERLAP * len(runs)))].sum())
+
+
+def build_index(items: pd.DataFrame, least: float = LEAST_SCORE) -> ItemIndex | None:
     """Indexes ``item_id, text``; items without words are left out, and without any there is no index.
 
     The last sentence of an item counts as its answer; an item of one sentence is halved.
@@ -93,40 +109,56 @@ def build_index(items: pd.DataFrame) -> ItemIndex | None:
     idf = np.log(1 + (len(hashed) - with_term + 0.5) / (with_term + 0.5))
     weight = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[item] / lengths.mean()))
     weight /= np.bincount(item, weight, len(hashed))[item]
+    lowest, runs = np.empty(len(hashed)), {}
+    by_item = np.argsort(item, kind="stable")
+    for i, own in enumerate(np.split(by_item, np.searchsorted(item[by_item], np.arange(1, len(hashed))))):
+        _, words, cut = hashed[i]
+        telling = [part for part, enough in ((words[:cut], RUN_WORDS), (words[cut:], LEAST_ANSWER_WORDS))
+                   if len(part) >= enough]
+        bounds = [_least_of_half(part, terms[term[own]], weight[own]) for part in telling]
+        if cut < RUN_WORDS:
+            telling.append(words[:cut])
+            bounds.append(least)
+        # Slightly lower, as sums of weights are rounded.
+        lowest[i] = min(bounds) * (1 - 1e-9)
+        for part in telling:
+            runs.setdefault(min(RUN_WORDS, len(part)), []).append(shingles(part, RUN_WORDS))
+    weight /= lowest[item]
     n_blocks = (len(hashed) - 1) // BLOCK_ITEMS + 1
     in_block, at = np.unique(term * n_blocks + item // BLOCK_ITEMS, return_index=True)
     starts = np.searchsorted(term, np.arange(len(terms) + 1))
-    term_weights = np.maximum.reduceat(weight, starts[:-1])
-    frequent = np.argsort(-with_term, kind="stable")
-    usual = np.zeros(len(terms), bool)
-    usual[frequent[np.cumsum(term_weights[frequent]) <= USUAL_SCORE]] = True
     return ItemIndex(
         np.array([i for i, _, _ in hashed]), [w for _, w, _ in hashed], np.array([a for _, _, a in hashed]), terms,
         starts, item, weight, np.searchsorted(in_block // n_blocks, np.arange(len(terms) + 1)), in_block % n_blocks,
-        np.maximum.reduceat(weight, at), term_weights, usual, int(2 * lengths.max()))
+        np.maximum.reduceat(weight, at), lowest, {n: np.unique(np.concatenate(r)) for n, r in runs.items()},
+        int(2 * lengths.max()))
 
 
-def retrieve(index: ItemIndex, words: np.ndarray, first: np.ndarray,
-             least: float) -> Iterator[tuple[int, int, int, int, float]]:
-    """All (text, start, end, item, score) where the passage ``words[start:end]`` scores ``least``.
+def retrieve(index: ItemIndex, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
+    """All (text, start, end, item, score) where the passage ``words[start:end]`` scores enough to have the item.
 
     ``first`` has the place of each text's first word.  Passages overlap by half, so that each item
-    fits into one.  Most are ruled out by the sum of their terms' largest weights, with the usual
-    terms counted as present, the rest block by block by the largest weights in each block; only items of blocks that can reach ``least``
-    are scored.
+    fits into one.  Those without any run of an item are ruled out, the rest block by block by the
+    largest weights in each block; only items of blocks that can score enough are scored.
     """
     at = np.searchsorted(index.terms, words)
     at[at == len(index.terms)] = 0
     known = index.terms[at] == words
-    telling = np.where(index.usual, 0, index.term_weights)
-    bound = np.concatenate(([0], np.cumsum(np.where(known, telling[at], 0))))
-    missing = least - index.term_weights[index.usual].sum()
+    begins = np.zeros(len(words), bool)
+    for size, runs in index.runs.items():
+        # Only where all words of a run are known can it be one of an item.
+        all_known = known[:max(len(words) - size + 1, 0)].copy()
+        for i in range(1, size):
+            all_known &= known[i:i + len(all_known)]
+        place = np.flatnonzero(all_known)
+        begins[place[np.isin(run_hashes(words, place, size), runs)]] = True
+    found = np.concatenate(([0], np.cumsum(begins)))
     half = index.passage_words // 2
     passages = np.maximum(1, -(-np.diff(first) // half) - 1)
     text = np.repeat(np.arange(len(passages)), passages)
     start = first[text] + half * (np.arange(len(text)) - np.repeat(np.cumsum(passages) - passages, passages))
     end = np.minimum(start + 2 * half, first[text + 1])
-    open_ = np.flatnonzero(bound[end] - bound[start] >= missing)
+    open_ = np.flatnonzero(found[end] > found[start])
     n_terms, n_blocks, n_items = len(index.terms), int(index.blocks.max()) + 1, len(index.item_ids)
     step = max(1, PASSAGE_SCORES // n_items)
     for k in (open_[i:i + step] for i in range(0, len(open_), step)):
@@ -135,16 +167,16 @@ def retrieve(index: ItemIndex, words: np.ndarray, first: np.ndarray,
         place = np.arange(len(owner)) + np.repeat(start[k] - np.cumsum(size) + size, size)
         owner, term = np.divmod(np.unique((owner * n_terms + at[place])[known[place]]), n_terms)
         spot, of = _postings(index.block_starts, term)
-        reach = np.bincount(owner[of] * n_blocks + index.blocks[spot], index.block_weights[spot], len(k) * n_blocks) >= least
+        reach = np.bincount(owner[of] * n_blocks + index.blocks[spot], index.block_weights[spot], len(k) * n_blocks) >= 1
         some = reach.reshape(len(k), n_blocks).any(axis=1)[owner]
         spot, of = _postings(index.starts, term[some])
         passage, item = owner[some][of], index.items[spot]
         inside = reach[passage * n_blocks + item // BLOCK_ITEMS]
         scores = np.bincount((passage * n_items + item)[inside], index.weights[spot[inside]])
-        for hit in np.flatnonzero(scores >= least):
+        for hit in np.flatnonzero(scores >= 1):
             passage_no, item_no = divmod(int(hit), n_items)
             j = k[passage_no]
-            yield int(text[j]), int(start[j]), int(end[j]), item_no, float(scores[hit])
+            yield int(text[j]), int(start[j]), int(end[j]), item_no, float(scores[hit] * index.least[item_no])
 
 
 def overlaps(index: ItemIndex, item: int, passage: np.ndarray) -> tuple[float, float]:
@@ -168,10 +200,11 @@ def _scan(docs: DataFrame, index: ItemIndex | None, least: float) -> DataFrame:
             words, first = _words(data, offsets)
             items: dict[int, set] = {}
             best = np.zeros((batch.num_rows, 3))
-            for text, start, end, item, score in retrieve(index, words, first, least) if index else ():
+            for text, start, end, item, score in retrieve(index, words, first) if index else ():
                 question, answer = overlaps(index, item, words[start:end])
                 long_answer = len(index.words[item]) - index.answer_from[item] >= LEAST_ANSWER_WORDS
-                if question >= LEAST_OVERLAP or (long_answer and answer >= LEAST_OVERLAP):
+                telling = index.answer_from[item] >= RUN_WORDS or score >= least
+                if (telling and question >= LEAST_OVERLAP) or (long_answer and answer >= LEAST_OVERLAP):
                     items.setdefault(text, set()).add(int(index.item_ids[item]))
                     best[text] = max(tuple(best[text]), (score, question, answer))
             found = [sorted(items.get(i, ())) for i in range(batch.num_rows)]
@@ -185,10 +218,11 @@ def _scan(docs: DataFrame, index: ItemIndex | None, least: float) -> DataFrame:
 def find_contamination(docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE) -> DataFrame:
     """Which documents contain benchmark items, and which ones.
 
-    Every passage of every text queries a BM25 index of the items.  Items that score at least
-    ``least`` of their own full score are checked word by word: a document is contaminated when
-    half of the runs of five words of an item's question, or of an answer long enough to tell, are
-    in the passage.  Items are indexed in parts of bounded size, so any number will do.  Null and
+    A document is contaminated when half of the runs of five words of an item's question, or of an
+    answer long enough to tell, are in one passage.  Every passage of every text queries a BM25
+    index of the items, and those that score as much as half of such runs must are checked word by
+    word.  A question of fewer than five words also needs ``least`` of the item's own full score, as
+    it may be anywhere.  Items are indexed in parts of bounded size, so any number will do.  Null and
     empty texts and items match nothing.
 
     Returns one row per document: ``doc_id, contaminated, item_ids`` and, for the best match,
@@ -197,7 +231,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, least: float = LEAST_S
     items = items.where("item_id is not null and text is not null").select("item_id", "text")
     parts = int(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // INDEX_BYTES + 1
     part = F.pmod(F.xxhash64("item_id"), F.lit(parts))
-    scans = [_scan(docs, build_index(items.where(part == i).toPandas()), least) for i in range(parts)]
+    scans = [_scan(docs, build_index(items.where(part == i).toPandas(), least), least) for i in range(parts)]
     if parts == 1:
         return scans[0]
     every = scans[0]

@@ -96,6 +96,14 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return PrefixHashes(LOWER[data]).of(start, end), first
 
 
+def run_hashes(words: np.ndarray, start: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the runs of ``size`` words that begin at ``start``, as :func:`shingles` has them."""
+    total = np.full(len(start), np.uint64(size))
+    for i in range(size):
+        total += words[start + i] * _FACTORS[i]
+    return mix(total)
+
+
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``size`` words; a shorter text is one run, none gives none."""
     if not len(words):

@@ -141,6 +141,19 @@ def test_contamination(spark):
     assert {r.doc_id: r.item_ids for r in found} == {i: [i] if i < 80 and i % 4 == 0 else [] for i, _ in rows}
 
 
+def test_contamination_by_parts_of_items(spark):
+    """A question alone, a long answer alone and half a question are each enough; a short question alone is not."""
+    rng = random.Random(8)
+    asked = [(prose(rng, 24), prose(rng, 9)) for _ in range(60)] + [("Zorkel?", prose(rng, 30))]
+    parts = {0: asked[0][0], 1: asked[1][1], 2: " ".join(asked[2][0].split()[:14]), 3: " ".join(asked[3][0].split()[-14:]),
+             60: "zorkel"}
+    rows = [(i, f"{prose(rng, 200)} {part} {prose(rng, 90)}") for i, part in parts.items()]
+    found = contamination.find_contamination(
+        spark.createDataFrame(rows, "doc_id long, text string"),
+        spark.createDataFrame([(i, f"{q} {a}") for i, (q, a) in enumerate(asked)], "item_id long, text string")).collect()
+    assert {r.doc_id: r.item_ids for r in found} == {0: [0], 1: [1], 2: [2], 3: [3], 60: []}
+
+
 def test_archives(spark, tmp_path):
     page = "<p>" + "long page \r\n\r\nWARC/1.1 " * 60
     rows = [(1, "http://www.b.example/x", page), (2, "http://a.example/", page), (3, None, None), (4, "http://[bad", "short"),
