@@ -1,5 +1,8 @@
 """Licence texts and spellings that count as equal."""
 
+import re
+from importlib.resources import files
+
 # British and other spellings, and the word each is compared as.
 EQUIVALENT_SPELLINGS = {
     "acknowledgement": "acknowledgment", "analogue": "analog", "analyse": "analyze",
@@ -80,7 +83,15 @@ Unless required by applicable law or agreed to in writing, software distributed
 "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
 specific language governing permissions and limitations under the License."""
 
+# Addresses of the Free Software Foundation, which its licences were printed with over the years.
+_FSF_ADDRESS = re.compile(r"51\s+Franklin\s+St(?:reet)?,\s+Fifth\s+Floor,\s+Boston,\s+MA\s+02110-1301,?\s+USA")
+_FSF_ADDRESSES = ["51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+                  "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+                  "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA"]
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 # SPDX identifier: the texts that stand for it, with and without a title, and common one-line notices.
+# Longer texts are in license_files, one file for each identifier.
 LICENSE_TEXTS = {
     "MIT": [_MIT_BODY, "MIT License\n\n" + _MIT_BODY, "The MIT License (MIT)\n\n" + _MIT_BODY,
             "Released under the MIT License."],
@@ -95,3 +106,18 @@ LICENSE_TEXTS = {
     "GPL-3.0-only": ["This work is licensed under the GNU General Public License version 3."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
 }
+
+
+def whole_texts() -> dict[str, list[str]]:
+    """The texts in ``license_files`` by SPDX identifier, each also without its appendix and with other addresses.
+
+    The text of a GNU licence does not tell whether later versions may be used, so "only" is named.
+    """
+    found = {}
+    for file in files("riskfold.llm").joinpath("license_files").iterdir():
+        text = file.read_text(encoding="utf-8")
+        forms = [text] + [_FSF_ADDRESS.sub(a, text) for a in _FSF_ADDRESSES if _FSF_ADDRESS.search(text)]
+        forms += [f.replace("GNU Lesser", "GNU Library") for f in forms if file.name == "GPL-2.0-only.txt"]
+        forms += [f[:f.index(_END_OF_TERMS) + end] for f in forms if _END_OF_TERMS in f for end in (0, len(_END_OF_TERMS))]
+        found[file.name.removesuffix(".txt")] = list(dict.fromkeys(forms))
+    return found

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.llm.license_texts import EQUIVALENT_SPELLINGS, LICENSE_TEXTS
+from riskfold.llm.license_texts import EQUIVALENT_SPELLINGS, LICENSE_TEXTS, whole_texts
 from riskfold.llm.tables import text_or_empty
 
 # A line that only names the holder, such as "Copyright (c) 2020 Jane Doe".
@@ -24,9 +25,8 @@ def canonical_text(text: Column) -> Column:
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in licence texts: ``license_id, text``."""
-    entries = [F.struct(F.lit(name).alias("license_id"), F.lit(text).alias("text"))
-               for name, texts in LICENSE_TEXTS.items() for text in texts]
-    return spark.range(1).select(F.inline(F.array(*entries)))
+    entries = [(name, text) for known in (LICENSE_TEXTS, whole_texts()) for name, texts in known.items() for text in texts]
+    return spark.createDataFrame(pa.table(dict(zip(("license_id", "text"), zip(*entries)))))
 
 
 def match_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:

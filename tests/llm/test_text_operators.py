@@ -23,7 +23,7 @@ from riskfold.llm import (
     similar_sets,
     toxicity,
 )
-from riskfold.llm.license_texts import LICENSE_TEXTS
+from riskfold.llm.license_texts import LICENSE_TEXTS, whole_texts
 
 DOCS = "doc_id long, text string, lang string, source string, size string"
 _random = random.Random(5)
@@ -121,6 +121,17 @@ def test_licenses(spark):
     assert {r.doc_id: r.license_id for r in found.collect()} == {1: "MIT", 2: None, 3: None, 4: None, 5: "Apache-2.0"}
 
 
+def test_whole_license_texts(spark):
+    whole = whole_texts()
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"} <= set(whole)
+    names = sorted(whole)
+    rows = [(i, whole[name][0]) for i, name in enumerate(names)]
+    rows.append((100, whole["Apache-2.0"][0].replace("[yyyy] [name of copyright owner]", "2020 Made-up Name")))
+    rows.append((101, whole["GPL-3.0-only"][0][:9000]))
+    found = licenses.match_licenses(spark.createDataFrame(rows, "doc_id long, text string"), licenses.known_licenses(spark))
+    assert {r.doc_id: r.license_id for r in found.collect()} == {**dict(enumerate(names)), 100: "Apache-2.0", 101: None}
+
+
 def test_pieces_round_trip(docs, texts):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoded = sampled_pieces.encode_texts(docs, model)
