@@ -9,14 +9,23 @@ from pyspark.sql import functions as F
 from riskfold.llm.license_texts import EQUIVALENT_SPELLINGS, LICENSE_TEXTS, whole_texts
 from riskfold.llm.tables import text_or_empty
 
-# A line that only names the holder, such as "Copyright (c) 2020 Jane Doe".
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright[ \t]++(?:\(c\)|©|[0-9<\[{])|\(c\)|©)[^\n]*+$"
-RESERVED_LINE = r"(?m)^[^\p{L}\p{N}\n]*+all rights reserved[^\p{L}\p{N}\n]*+$"
+# How licence texts begin where they follow a notice on the same line.
+OPENING = (r"(?=\b(?:permission (?:is|to)|redistribution and use|licen[sc]ed under|released under|everyone is permitted|"
+           r"this (?:software|work|program|library|file|is free))\b)")
+# Words that follow "copyright" inside licence texts; any other word is taken as a holder's name.
+PROSE = (r"(?:notices?|holders?|owners?|ownership|laws?|licen[sc]es?|disclaimers?|permissions?|interests?|treaty|treaties|"
+         r"statements?|doctrines?|protection|status|and|or|the|on|in|to|for|of|if|is|are|as|may|resulting|related|rights?)\b")
+SIGN = r"copyright[ \t]++(?:\(c\)|©|[0-9<\[{])"
+# A notice such as "Copyright (c) 2020 Jane Doe": a line of its own, or up to the licence text on the same line.
+COPYRIGHT_NOTICE = (rf"(?m)^[^\p{{L}}\p{{N}}\n]*(?:{SIGN}|copyright[ \t]++(?!{PROSE})\p{{L}}|\(c\)|©)"
+                    rf"(?:[^\n]{{0,300}}?{OPENING}|[^\n]{{0,300}}+$)|\b{SIGN}[^\n]{{0,300}}?{OPENING}")
+RESERVED_NOTICE = rf"(?m)^[^\p{{L}}\p{{N}}\n]*+all rights reserved[^\p{{L}}\p{{N}}\n]*+(?:$|{OPENING})"
 
 
 def canonical_text(text: Column) -> Column:
-    """Lower case, no copyright lines, one space for any punctuation, one spelling per word."""
-    lines = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, ""), RESERVED_LINE, "")
+    """Lower case, no copyright notices, one space for any punctuation, one spelling per word."""
+    lines = F.replace(F.lower(text), F.lit("\r"), F.lit("\n"))
+    lines = F.regexp_replace(F.regexp_replace(lines, COPYRIGHT_NOTICE, ""), RESERVED_NOTICE, "")
     words = F.concat(F.lit(" "), F.regexp_replace(lines, r"[^\p{L}\p{N}]++", " "), F.lit(" "))
     for variant, usual in EQUIVALENT_SPELLINGS.items():
         words = F.replace(words, F.lit(f" {variant} "), F.lit(f" {usual} "))
@@ -24,8 +33,9 @@ def canonical_text(text: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in licence texts: ``license_id, text``."""
-    entries = [(name, text) for known in (LICENSE_TEXTS, whole_texts()) for name, texts in known.items() for text in texts]
+    """The built-in licence texts: ``license_id, text``, each also on one line, where notices inside it end elsewhere."""
+    entries = [(name, form) for known in (LICENSE_TEXTS, whole_texts()) for name, texts in known.items() for text in texts
+               for form in (text, " ".join(text.split()))]
     return spark.createDataFrame(pa.table(dict(zip(("license_id", "text"), zip(*entries)))))
 
 

@@ -132,6 +132,27 @@ def test_whole_license_texts(spark):
     assert {r.doc_id: r.license_id for r in found.collect()} == {**dict(enumerate(names)), 100: "Apache-2.0", 101: None}
 
 
+def test_license_notices(spark):
+    """The holders are made up."""
+    mit, bsd = LICENSE_TEXTS["MIT"][0], LICENSE_TEXTS["BSD-2-Clause"][0]
+    flat = " ".join(mit.split())
+    texts = {
+        "MIT": ["Copyright (c) 2020 Made-up Name\n\n" + mit, "Copyright (c) 2020 Made-up Name " + flat,
+                "MIT License Copyright (c) 2020 Made-up Name " + flat, "Copyright Made-up Name 2020\n\n" + mit,
+                "Copyright Made-up Name and other contributors\n" + mit, "Copyright Made-up Name 2020. " + flat,
+                "© 2020 Made-up Name\nAll rights reserved.\n" + mit],
+        "BSD-2-Clause": ["Copyright (c) 2020, Made-up Name. All rights reserved. " + " ".join(bsd.split()),
+                         # Every word on its own line: lines that begin with "copyright" are not notices here.
+                         "\n".join(bsd.split()), bsd.replace(" copyright ", "\ncopyright ").replace(" COPYRIGHT ", "\nCOPYRIGHT ")],
+        "GPL-3.0-only": [" ".join(whole_texts()["GPL-3.0-only"][0].split())],
+        None: ["Copyright Made-up Name 2020", "Copyright (c) 2020 Made-up Name. " + flat + " More."],
+    }
+    rows = [(name, text.replace("\n", end)) for name, found in texts.items() for text in found for end in ("\n", "\r\n", "\r")]
+    found = licenses.match_licenses(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string"),
+                                    licenses.known_licenses(spark))
+    assert {r.doc_id: r.license_id for r in found.collect()} == {i: name for i, (name, _) in enumerate(rows)}
+
+
 def test_pieces_round_trip(docs, texts):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoded = sampled_pieces.encode_texts(docs, model)
