@@ -130,7 +130,7 @@ def _backward_choices(pieces: Pieces, text: np.ndarray, starts: np.ndarray, ends
         total = np.add.reduceat(p, new)
         place[e[new]] = best + np.log(total)
         share[edge] = p / np.repeat(total, size)
-    # Running sums inside each end; the last one is set just below 1 so that rounding cannot pass it by.
+    # Running sums inside each end; the last one is set to 1, which no draw reaches.
     running = np.cumsum(share)
     new = np.concatenate(([True], end[1:] != end[:-1]))
     before = (running - share)[new]
@@ -173,7 +173,9 @@ def sample_pieces(pieces: Pieces, data: np.ndarray, offsets: np.ndarray, keys: n
         place = here + shift - 1
         text_no = owner[place]
         draw = mix(row_key[text_no] + (place - offsets[text_no]).astype(np.uint64)) >> np.uint64(12)
-        edge = np.searchsorted(edge_mark, here + draw / float(1 << 52), "right")
+        # Far into a slice the sum can round up to here + 1, where the edges into the next end begin.
+        mark = np.minimum(here + draw / float(1 << 52), np.nextafter(here + 1.0, 0))
+        edge = np.searchsorted(edge_mark, mark, "right")
         here = edge_start[edge]
         pieces_at[here + shift] = edge_piece[edge]
         more = here > floor

@@ -163,6 +163,16 @@ def test_pieces_round_trip(docs, texts):
     assert {r.doc_id: r.text for r in sampled_pieces.decode_pieces(encoded, model).collect()} == dict(enumerate(texts))
 
 
+def test_pieces_of_largest_draws(monkeypatch):
+    """All draws are (2^52 - 1) / 2^52, also at places above 100000."""
+    monkeypatch.setattr(sampled_pieces, "mix", lambda x: np.full_like(x, (1 << 64) - 1))
+    vocabulary = [(f"<0x{i:02X}>", True, False) for i in range(256)] + [(p, False, False) for p in ("▁0", "00", "0", "1", "f")]
+    data = np.frombuffer(" ".join(f"{i:06x}" for i in range(16000)).encode(), np.uint8)
+    pieces = sampled_pieces.build_pieces(vocabulary)
+    ids, places = sampled_pieces.sample_pieces(pieces, data, np.array([0, len(data)]), np.array([7]))
+    assert np.array_equal(sampled_pieces.join_pieces(pieces, ids, places)[0], data)
+
+
 def test_contamination(spark):
     rng = random.Random(3)
     items = [(i, f"{prose(rng, 25)} {prose(rng, 10)}") for i in range(80)] + [(900, None), (901, "")]
