@@ -12,10 +12,13 @@ from riskfold.llm import (
     archives,
     contamination,
     exact_copies,
+    importance,
+    lexical_search,
     licenses,
     quality,
     repeated_text,
     sampled_pieces,
+    secrets,
     shards,
     similar_sets,
     toxicity,
@@ -91,3 +94,26 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of each document once 100-byte strings that occur earlier are gone."""
     return repeated_text.remove_repeats(load(spark, data_dir, "documents"))
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: how many of each known form, and where they and other random strings are."""
+    found = secrets.find_secrets(load(spark, data_dir, "documents"))
+    known = F.filter("spans", lambda s: s["kind"] < 3)
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select("doc_id", *[count(k).alias(f"n_{name}") for k, name in enumerate(secrets.KINDS[:3])],
+                        F.sha2(secrets.write_spans(known), 256).alias("base_sha256"),
+                        secrets.write_spans("spans").alias("spans"))
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A twentieth of the documents, drawn by their likeness to the benchmark's texts."""
+    return importance.draw_like(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
