@@ -408,9 +408,11 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     sums = sel.mapInPandas(partial, schema).groupBy("i", "j").agg(
         *[F.sum(c).alias(c) for c in ["n", "sx", "sy", "sxy", "sxx", "syy"]])
     n = F.col("n")
-    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    # Columns that never occur together have no rows to divide by.
+    rows = F.when(n > 0, n)
+    cov = F.col("sxy") - F.col("sx") * F.col("sy") / rows
+    vx = F.col("sxx") - F.col("sx") * F.col("sx") / rows
+    vy = F.col("syy") - F.col("sy") * F.col("sy") / rows
     tiny = 1e-9
     ok = (n >= 2) & (vx > tiny * F.col("sxx")) & (vy > tiny * F.col("syy")) & (vx > 0) & (vy > 0)
     r = F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(vx * vy))))
