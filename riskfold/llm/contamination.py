@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,8 +10,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskfold.llm.text_arrays import LOWER, PrefixHashes, run_hashes, shingles, slices, word_bounds
+from riskfold.session import cut_lineage
 
 K1, B = 1.2, 0.75
 # Scores held at once while passages are compared with items.
@@ -81,11 +83,40 @@ def _least_of_half(part: np.ndarray, terms: np.ndarray, weights: np.ndarray) ->
     return float(dealt[:int(np.ceil(LEAST_OVERLAP * len(runs)))].sum())
 
 
-def build_index(items: pd.DataFrame, least: float = LEAST_SCORE) -> ItemIndex | None:
+@dataclass
+class ItemCounts:
+    """In how many items each word occurs, how many items have words, and how many words they and the longest have."""
+
+    terms: np.ndarray
+    with_term: np.ndarray
+    items: int
+    words: int
+    longest: int
+
+
+def count_items(parts: Iterable[pd.DataFrame]) -> ItemCounts:
+    """Counts over all items, which come in parts of bounded size."""
+    total = pd.Series(dtype=np.int64)
+    n_items = n_words = longest = 0
+    for items in parts:
+        texts = [t.encode() for t in items["text"].fillna("")]
+        words, first = _words(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
+        item = np.repeat(np.arange(len(texts)), np.diff(first))
+        once = pd.DataFrame({"word": words, "item": item}).drop_duplicates()["word"].value_counts()
+        total = total.add(once, fill_value=0)
+        n_items, n_words = n_items + int((np.diff(first) > 0).sum()), n_words + len(words)
+        longest = max(longest, *np.diff(first), 0)
+    total = total.sort_index()
+    return ItemCounts(total.index.to_numpy(np.uint64), total.to_numpy(np.int64), n_items, n_words, int(longest))
+
+
+def build_index(items: pd.DataFrame, least: float = LEAST_SCORE, counts: ItemCounts | None = None) -> ItemIndex | None:
     """Indexes ``item_id, text``; items without words are left out, and without any there is no index.
 
-    The last sentence of an item counts as its answer; an item of one sentence is halved.
+    ``counts`` covers all items where ``items`` is only a part of them.  The last sentence of an item
+    counts as its answer; an item of one sentence is halved.
     """
+    counts = counts or count_items([items])
     texts = [(i, t.encode()) for i, t in zip(items["item_id"], items["text"].fillna(""))]
     hashed = []
     for item, text in texts:
@@ -105,9 +136,9 @@ def build_index(items: pd.DataFrame, least: float = LEAST_SCORE) -> ItemIndex |
     terms, term_of = np.unique(np.concatenate([w for _, w, _ in hashed]), return_inverse=True)
     pairs, count = np.unique(term_of * len(hashed) + item_of, return_counts=True)
     term, item = np.divmod(pairs, len(hashed))
-    with_term = np.bincount(term, minlength=len(terms))
-    idf = np.log(1 + (len(hashed) - with_term + 0.5) / (with_term + 0.5))
-    weight = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[item] / lengths.mean()))
+    with_term = counts.with_term[np.searchsorted(counts.terms, terms)]
+    idf = np.log(1 + (counts.items - with_term + 0.5) / (with_term + 0.5))
+    weight = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[item] * counts.items / counts.words))
     weight /= np.bincount(item, weight, len(hashed))[item]
     lowest, runs = np.empty(len(hashed)), {}
     by_item = np.argsort(item, kind="stable")
@@ -131,7 +162,7 @@ def build_index(items: pd.DataFrame, least: float = LEAST_SCORE) -> ItemIndex |
         np.array([i for i, _, _ in hashed]), [w for _, w, _ in hashed], np.array([a for _, _, a in hashed]), terms,
         starts, item, weight, np.searchsorted(in_block // n_blocks, np.arange(len(terms) + 1)), in_block % n_blocks,
         np.maximum.reduceat(weight, at), lowest, {n: np.unique(np.concatenate(r)) for n, r in runs.items()},
-        int(2 * lengths.max()))
+        2 * counts.longest)
 
 
 def retrieve(index: ItemIndex, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
@@ -190,11 +221,12 @@ def overlaps(index: ItemIndex, item: int, passage: np.ndarray) -> tuple[float, f
     return shares[0], shares[1]
 
 
-SCHEMA = ("doc_id long, contaminated boolean, item_ids array<long>, score double, question_overlap double, "
-          "answer_overlap double")
+FOUND = "contaminated boolean, item_ids array<long>, score double, question_overlap double, answer_overlap double"
 
 
 def _scan(docs: DataFrame, index: ItemIndex | None, least: float) -> DataFrame:
+    schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(FOUND)])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in slices(batches):
             words, first = _words(data, offsets)
@@ -210,9 +242,9 @@ def _scan(docs: DataFrame, index: ItemIndex | None, least: float) -> DataFrame:
             found = [sorted(items.get(i, ())) for i in range(batch.num_rows)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([bool(x) for x in found]), pa.array(found, pa.list_(pa.int64())),
-                 *[pa.array(x) for x in best.T]], names=[c.split()[0] for c in SCHEMA.split(", ")])
+                 *[pa.array(x) for x in best.T]], names=schema.names)
 
-    return docs.select("doc_id", "text").mapInArrow(run, SCHEMA)
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE) -> DataFrame:
@@ -231,14 +263,17 @@ def find_contamination(docs: DataFrame, items: DataFrame, least: float = LEAST_S
     items = items.where("item_id is not null and text is not null").select("item_id", "text")
     parts = int(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // INDEX_BYTES + 1
     part = F.pmod(F.xxhash64("item_id"), F.lit(parts))
-    scans = [_scan(docs, build_index(items.where(part == i).toPandas(), least), least) for i in range(parts)]
     if parts == 1:
-        return scans[0]
-    every = scans[0]
-    for scan in scans[1:]:
-        every = every.unionByName(scan)
+        return _scan(docs, build_index(items.toPandas(), least), least)
+    counts = count_items(items.where(part == i).toPandas() for i in range(parts))
+    # Rows are told apart by a number that stays the same while each part scans them.
+    rows = cut_lineage(docs.select(F.struct("doc_id", F.monotonically_increasing_id().alias("row")).alias("doc_id"), "text"))
+    every = None
+    for i in range(parts):
+        scan = _scan(rows, build_index(items.where(part == i).toPandas(), least, counts), least)
+        every = scan if every is None else every.unionByName(scan)
     best = F.max(F.struct("score", "question_overlap", "answer_overlap"))
     return (every.groupBy("doc_id")
             .agg(F.max("contaminated").alias("contaminated"),
                  F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"), best.alias("_b"))
-            .select("doc_id", "contaminated", "item_ids", "_b.*"))
+            .select("doc_id.doc_id", "contaminated", "item_ids", "_b.*"))
