@@ -17,15 +17,16 @@ PROSE = (r"(?:notices?|holders?|owners?|ownership|laws?|licen[sc]es?|disclaimers
          r"statements?|doctrines?|protection|status|and|or|the|on|in|to|for|of|if|is|are|as|may|resulting|related|rights?)\b")
 SIGN = r"copyright[ \t]++(?:\(c\)|©|[0-9<\[{])"
 # A notice such as "Copyright (c) 2020 Jane Doe": a line of its own, or up to the licence text on the same line.
+# Where no licence text follows inside a line, the group keeps the rest, so that no line is searched twice.
 COPYRIGHT_NOTICE = (rf"(?m)^[^\p{{L}}\p{{N}}\n]*(?:{SIGN}|copyright[ \t]++(?!{PROSE})\p{{L}}|\(c\)|©)"
-                    rf"(?:[^\n]{{0,300}}?{OPENING}|[^\n]{{0,300}}+$)|\b{SIGN}[^\n]{{0,300}}?{OPENING}")
+                    rf"(?:[^\n]*?{OPENING}|[^\n]*+$)|\b{SIGN}[^\n]*?{OPENING}|(\b{SIGN}[^\n]*+)")
 RESERVED_NOTICE = rf"(?m)^[^\p{{L}}\p{{N}}\n]*+all rights reserved[^\p{{L}}\p{{N}}\n]*+(?:$|{OPENING})"
 
 
 def canonical_text(text: Column) -> Column:
     """Lower case, no copyright notices, one space for any punctuation, one spelling per word."""
     lines = F.replace(F.lower(text), F.lit("\r"), F.lit("\n"))
-    lines = F.regexp_replace(F.regexp_replace(lines, COPYRIGHT_NOTICE, ""), RESERVED_NOTICE, "")
+    lines = F.regexp_replace(F.regexp_replace(lines, COPYRIGHT_NOTICE, "$1"), RESERVED_NOTICE, "")
     words = F.concat(F.lit(" "), F.regexp_replace(lines, r"[^\p{L}\p{N}]++", " "), F.lit(" "))
     for variant, usual in EQUIVALENT_SPELLINGS.items():
         words = F.replace(words, F.lit(f" {variant} "), F.lit(f" {usual} "))
