@@ -24,7 +24,6 @@ CALIBRATION_PART = 0.25
 # A lexicon entry occurs in so many toxic texts at least, and in this share as many others at most.
 LEAST_TOXIC = 5
 MOST_OTHER = 0.05
-CANDIDATES = 100_000
 TREES, DEPTH = 30, 3
 
 
@@ -47,7 +46,7 @@ def _count_codes(texts: DataFrame, only: np.ndarray | None = None) -> DataFrame:
 def learn_lexicon(labelled: DataFrame) -> np.ndarray:
     """Codes of words and word beginnings that occur in toxic texts and hardly in others."""
     often = (_count_codes(labelled.where("label = 1")).where(F.col("n") >= LEAST_TOXIC)
-             .orderBy(F.desc("n"), "code").limit(CANDIDATES).toPandas())
+             .toPandas())
     codes = often["code"].to_numpy(np.int64).view(np.uint64)
     other = dict(_count_codes(labelled.where("label = 0"), codes).toPandas().itertuples(index=False, name=None))
     n_other = np.array([other.get(c, 0) for c in often["code"]])
@@ -70,9 +69,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = FIT_ROWS)
     Returns one row per document: ``doc_id, score, predicted`` (1 from a score of 0.5).
     """
     part = F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(1000))
-    sample = cut_lineage(sample_labelled(docs, labels, "toxic", max_rows).dropDuplicates(["text"])
-                         .select("text", "label", (part % 2).alias("half"),
-                                 (part >= 1000 * (1 - CALIBRATION_PART)).alias("in_curve")))
+    # Of rows with one text, the smallest id gives the label.
+    texts = (sample_labelled(docs, labels, "toxic", max_rows).groupBy("text")
+             .agg(F.min(F.struct("doc_id", "label")).alias("first")).select("text", "first.*"))
+    sample = cut_lineage(texts.select("text", "label", (part % 2).alias("half"),
+                                      (part >= 1000 * (1 - CALIBRATION_PART)).alias("in_curve")))
     known = {r["label"] for r in sample.where("not in_curve").select("label").distinct().collect()}
     result = lambda df: df.select("doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
     if known != {0.0, 1.0}:
