@@ -243,3 +243,28 @@ def test_empty_tables(spark):
     for found in [exact_copies.find_copies(none), similar_sets.similar_documents(none), repeated_text.remove_repeats(none),
                   shards.shard_by_bytes(none), quality.score_quality(none, labels), toxicity.score_toxicity(none, labels)]:
         assert found.count() == 0
+
+
+def test_contamination_does_not_depend_on_parts_of_items(spark, monkeypatch):
+    """Several small indexes find what one finds, row by row, also where ids repeat or are missing."""
+    rng = random.Random(10)
+    asked = [(i, f"{prose(rng, rng.randint(3, 30))} {prose(rng, rng.randint(2, 15))}") for i in range(80)]
+    items = spark.createDataFrame(asked + [(90, None), (91, "")], "item_id long, text string")
+    rows = [(i // 2 if i % 9 else None, prose(rng, 50) + " " + " ".join(asked[i % 80][1].split()[:rng.randint(2, 40)])
+             + " " + prose(rng, 50)) for i in range(160)] + [(7, None), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = []
+    for size in (contamination.INDEX_BYTES, 3000):
+        monkeypatch.setattr(contamination, "INDEX_BYTES", size)
+        found.append(sorted((str(r.doc_id), r.item_ids, round(r.score, 9)) for r in
+                            contamination.find_contamination(docs, items).collect()))
+    assert found[0] == found[1] and len(found[0]) == len(rows) and sum(bool(r[1]) for r in found[0]) > 50
+
+
+def test_long_copyright_notices(spark):
+    """A notice with any number of (made-up) holders is seen through, on its own line or before the licence."""
+    mit = LICENSE_TEXTS["MIT"][0]
+    holders = "Copyright (c) 2020 " + ", ".join(f"Holder{i} Name" for i in range(500))
+    rows = [(1, f"{holders}\n\n{mit}"), (2, f"{holders} {' '.join(mit.split())}"), (3, "x copyright (c) 2020 " * 20000)]
+    found = licenses.match_licenses(spark.createDataFrame(rows, "doc_id long, text string"), licenses.known_licenses(spark))
+    assert {r.doc_id: r.license_id for r in found.collect()} == {1: "MIT", 2: "MIT", 3: None}
