@@ -1018,18 +1018,33 @@ def grid_search_auc(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "C double, mean_auc double, chosen boolean")
 
 
+def _run_folder_of(spark: SparkSession, data_dir: str) -> str:
+    """Where training runs on ``data_dir`` are kept in the shared folder."""
+    import os
+    return os.path.join(shared_folder(spark), "training_runs", os.path.basename(_matrix_folder(spark, data_dir)))
+
+
 def _training_run(spark: SparkSession, data_dir: str) -> str:
-    """Fits the model once and writes its ``scores`` and ``report`` into a new folder, which it returns."""
+    """Fits the model once and writes ``model``, ``scores`` and ``report`` into a new folder, which it returns."""
     import os
     from riskfold.plans.modeling import train_and_score as fit_and_score
     from riskfold.sources import run_folder, write_scores, write_table
-    scores, report = fit_and_score(stored_features(spark, data_dir))
-    run = run_folder(os.path.join(shared_folder(spark), "training_runs"))
+    scores, report, model = fit_and_score(stored_features(spark, data_dir))
+    run = run_folder(_run_folder_of(spark, data_dir))
+    model.save(spark, os.path.join(run, "model"))
     write_scores(conform(scores, "SK_ID_CURR bigint, TARGET double"), "SK_ID_CURR", "TARGET", os.path.join(run, "scores"))
     write_table(report.table(spark), os.path.join(run, "report"))
     return run
 
 
+def stored_training_run(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the newest complete training run; one is made first if there is none or a table changed since."""
+    from riskfold.sources import CREDIT_TABLES, current_run, table_path
+    tables = [table_path(data_dir, t) for t in CREDIT_TABLES]
+    return (current_run(spark, _run_folder_of(spark, data_dir), "report", tables)
+            or _training_run(spark, data_dir))
+
+
 def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default probability for every unlabelled applicant from the full feature matrix.
 
@@ -1046,6 +1061,35 @@ def train_and_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{_training_run(spark, data_dir)}/report")
 
 
+def score_with_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default probability of every unlabelled applicant by the stored model, and what speaks most against each.
+
+    Nothing is fitted, and no labelled applicant is read; a feature that the model needs must be there.
+    """
+    from riskfold.plans.modeling import RiskModel, prepare_matrix
+    model = RiskModel.load(spark, f"{stored_training_run(spark, data_dir)}/model")
+    applicants = stored_features(spark, data_dir).where(F.col("TARGET").isNull())
+    return model.explain(prepare_matrix(applicants))
+
+
+def score_band_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of defaulters that each tenth of labelled applicants catches, scored by models that never saw them.
+
+    The out-of-fold scores are written to the shared folder.
+    """
+    import os
+    from riskfold.plans.modeling import RiskModel, out_of_fold_scores, score_bands
+    from riskfold.sources import run_folder, write_table
+    model = RiskModel.load(spark, f"{stored_training_run(spark, data_dir)}/model")
+    scores = out_of_fold_scores(stored_features(spark, data_dir), [f.feature for f in model.features],
+                                [f.feature for f in model.features if f.lower is not None])
+    path = os.path.join(run_folder(os.path.join(shared_folder(spark), "backtests")), "scores")
+    write_table(scores, path)
+    return conform(score_bands(spark.read.parquet(path)),
+                   "band int, applicants bigint, defaulters bigint, lowest_score double, mean_score double, "
+                   "highest_score double, captured double")
+
+
 def score_applicants(spark: SparkSession, data_dir: str, out_path: str) -> None:
     """Fit, score and write the two-column score table."""
     from riskfold.sources import write_scores
