@@ -586,6 +586,47 @@ def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(run, "features")) if run else feature_matrix(spark, data_dir)
 
 
+def feature_matrix_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the stored feature matrix with its block and, for a category share, its column and value.
+
+    The matrix is stored and read back; a missing or additional column fails the job.
+    """
+    from riskfold.operators.encode import fit_vocabulary
+    from riskfold.plans.matrix import column_catalogue
+    from riskfold.plans.pos_cash import status_vocabulary
+    from riskfold.plans.specs import PREVIOUS_SHARE_COLUMNS
+    shares = {"previous": fit_vocabulary(load(spark, data_dir, "previous_application"), PREVIOUS_SHARE_COLUMNS),
+              "pos": {"NAME_CONTRACT_STATUS": status_vocabulary(load(spark, data_dir, "pos_cash_balance"))}}
+    return spark.createDataFrame(column_catalogue(feature_matrix(spark, data_dir).schema, shares),
+                                 "column_name string, block string, source_column string, source_value string")
+
+
+def compact_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the feature matrix with the narrowest types that change no value, and reports them.
+
+    The stored copy is read back; a changed value or row fails the job.
+    """
+    import os
+    from riskfold.operators.clean import column_ranges
+    from riskfold.sources import run_folder, write_table
+    matrix = stored_features(spark, data_dir)
+    ranges = column_ranges(matrix).collect()
+    types = {r["column_name"]: r["stored_type"] for r in ranges}
+    path = os.path.join(run_folder(os.path.join(shared_folder(spark), "compact_features")), "features")
+    # Adding zero turns -0.0 into 0; NaN becomes missing.
+    known = {c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c) + F.lit(0)) for c in matrix.columns}
+    write_table(matrix.select(*[known[c].cast(types[c]).alias(c) for c in matrix.columns]), path)
+
+    def content(df: DataFrame, columns: dict) -> tuple:
+        row = F.xxhash64(*[F.coalesce(columns[c].cast("double"), F.lit(float("nan"))) for c in matrix.columns])
+        return tuple(df.agg(F.count("*"), F.sum(row.cast("decimal(38,0)"))).first())
+
+    stored = spark.read.parquet(path)
+    if content(stored, {c: F.col(c) for c in stored.columns}) != content(matrix, known):
+        raise ValueError("the compact feature matrix differs from the one it was made of")
+    return spark.createDataFrame(ranges, "column_name string, stored_type string, missing bigint, lowest double, highest double")
+
+
 # --------------------------------------------------------------------------- profiling
 
 def _union(frames):
@@ -921,6 +962,21 @@ def label_profile_report(spark: SparkSession, data_dir: str, table: str = "previ
     return _union(parts)
 
 
+def category_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """0/1 indicators of every text column of earlier applications, as the numbers of those that are 1.
+
+    The list of indicators (number, column, value) is written to the shared folder.
+    """
+    import os
+    from riskfold.operators.encode import indicator_numbers, sparse_indicators
+    from riskfold.operators.profile import text_columns
+    from riskfold.sources import run_folder, write_table
+    prev = load(spark, data_dir, "previous_application")
+    path = os.path.join(run_folder(os.path.join(shared_folder(spark), "category_indicators")), "numbers")
+    write_table(indicator_numbers(prev, text_columns(prev)), path)
+    return sparse_indicators(prev, "SK_ID_PREV", text_columns(prev), spark.read.parquet(path))
+
+
 # --------------------------------------------------------------------------- modeling
 
 def _clip_frame(spark, data_dir):

@@ -20,6 +20,7 @@ and sums included.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -177,15 +178,34 @@ def aggregate_active(df: DataFrame, key: str, entity: str, time: str, horizons:
                               active_segments("_entity_latest", horizons, spec, prefix_fmt, scale))
 
 
+def share_names(col: str, values: Sequence[str], prefix: str = "", suffix: str = "_MEAN") -> list[str]:
+    """One column name per value.
+
+    Names keep letters, digits and underscores and do not differ by case alone.  Where several values
+    would share a name, the first keeps it and the others get a checksum of their own text.
+    """
+    names, taken = {}, set()
+    for v in sorted(values):
+        name = f"{prefix}{safe_name(col)}_{safe_name(v)}"
+        if name.lower() in taken:
+            name = f"{name}_{zlib.crc32(v.encode()):08x}"
+        taken.add(name.lower())
+        names[v] = name + suffix
+    return [names[v] for v in values]
+
+
 def share_columns(col: str, values: Sequence[str], prefix: str = "", suffix: str = "_MEAN",
                   segment: Column | None = None) -> list[Column]:
-    """Share of rows equal to each value; missing values count in the denominator only."""
+    """Share of rows equal to each value; missing values count in the denominator only.
+
+    Each column's metadata names its ``source_column`` and ``source_value``.
+    """
     out = []
     seg_rows = None if segment is None else F.count(F.when(segment, F.lit(1)))
-    for v in values:
+    for v, name in zip(values, share_names(col, values, prefix, suffix)):
         ind = flag(F.col(col) == F.lit(v)).cast("double")
         expr = F.avg(ind) if segment is None else F.when(seg_rows > 0, F.avg(F.when(segment, ind)))
-        out.append(expr.alias(f"{prefix}{safe_name(col)}_{safe_name(v)}{suffix}"))
+        out.append(expr.alias(name, metadata={"source_column": col, "source_value": v}))
     return out
 
 

@@ -172,3 +172,51 @@ def bin_quantiles(df: DataFrame, col: str, q: int, out: str) -> DataFrame:
     x = F.col(col).cast("double")
     idx = sum((F.when(x > F.lit(e), 1).otherwise(0) for e in edges[1:-1]), F.lit(0))
     return df.withColumn(out, F.when(x.isNotNull(), idx.cast("int")))
+
+
+def indicator_numbers(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Numbers every distinct value of ``cols`` from 0, column after column, in byte order of the text.
+
+    After the values of each column comes one more indicator, for missing.  Values are ranked in ranges,
+    so their number is no concern.  Returns ``number, column_name, value, rows``; the value of the
+    indicator for missing is null.
+    """
+    from riskfold.operators.quantiles import rank_values
+    place = F.struct(F.col("at"), F.col("value").isNull().alias("missing"), F.col("value"))
+    found = df.select(F.posexplode(F.array(*[as_col(c) for c in cols])).alias("at", "value")).groupBy("at", "value").count()
+    missing = df.sparkSession.createDataFrame([(i, None, 0) for i in range(len(cols))], "at int, value string, count long")
+    every = found.unionByName(missing).groupBy("at", "value").agg(F.sum("count").alias("rows"))
+    ranked = rank_values(every.select(place.alias("place"), "rows", F.lit(1).alias("n")), [], "place", ["n"])
+    return ranked.select(F.col("below_n").cast("int").alias("number"),
+                         F.element_at(F.array(*[F.lit(c) for c in cols]), F.col("place.at") + 1).alias("column_name"),
+                         F.col("place.value").alias("value"), "rows")
+
+
+def sparse_indicators(df: DataFrame, key: str, cols: Sequence[str], numbers: DataFrame,
+                      frequent: int = LITERAL_LEVELS) -> DataFrame:
+    """``key, size, positions``: the numbers of the indicators that are 1 for each row, ascending.
+
+    ``numbers`` comes from :func:`indicator_numbers` of the same rows.  The ``frequent`` most frequent
+    values are sent to every task; only other values are looked up by a join on the value, which no
+    frequent one can overload.
+    """
+    size = numbers.count()
+    missing = {r["column_name"]: r["number"] for r in numbers.where("value is null").collect()}
+    values = numbers.where("value is not null")
+    sent = cut_lineage(values.orderBy(F.desc("rows"), "number").limit(frequent))
+    found = df.select(F.monotonically_increasing_id().alias("_row"), as_col(key).alias(key),
+                      *[as_col(c).alias(f"v{i}") for i, c in enumerate(cols)])
+    for i, c in enumerate(cols):
+        known = sent.where(F.col("column_name") == c).select(F.col("value").alias(f"v{i}"), F.col("number").alias(f"n{i}"))
+        found = found.join(F.broadcast(known), f"v{i}", "left").withColumn(
+            f"n{i}", F.when(F.col(f"v{i}").isNull(), F.lit(missing[c])).otherwise(F.col(f"n{i}")))
+    open_values = [F.when(F.col(f"n{i}").isNull(), F.struct(F.lit(c).alias("column_name"), F.col(f"v{i}").alias("value")))
+                   for i, c in enumerate(cols)]
+    found = cut_lineage(found.select("_row", key, F.array_compact(F.array(*[F.col(f"n{i}") for i in range(len(cols))])).alias("positions"),
+                                     F.array_compact(F.array(*open_values)).alias("open")))
+    rare = found.where("size(open) > 0")
+    others = (rare.select("_row", F.explode("open").alias("e")).select("_row", "e.*")
+              .join(values, ["column_name", "value"]).groupBy("_row").agg(F.collect_list("number").alias("more")))
+    full = rare.join(others, "_row").withColumn("positions", F.concat("positions", "more")).select(key, "positions")
+    return (found.where("size(open) = 0").select(key, "positions").unionByName(full)
+            .select(key, F.lit(size).cast("int").alias("size"), F.array_sort("positions").alias("positions")))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskfold.functions.arith import ieee_div
 from riskfold.operators.relate import join_features
@@ -69,11 +72,43 @@ def feature_matrix(tables: dict[str, DataFrame]) -> DataFrame:
     cross-table ratios.
     """
     base = app.application_features(tables["application_train"], tables["application_test"])
-    blocks = [
-        bu.bureau_features(tables["bureau"], tables["bureau_balance"]),
-        pv.previous_application_features(tables["previous_application"], tables["installments_payments"]),
-        pc.pos_cash_features(tables["pos_cash_balance"]),
-        ins.installment_features(tables["installments_payments"]),
-        cc.credit_card_features(tables["credit_card_balance"]),
-    ]
-    return join_features(base, blocks, KEY).withColumns(cross_ratio_columns())
+    blocks = {
+        "bureau": bu.bureau_features(tables["bureau"], tables["bureau_balance"]),
+        "previous": pv.previous_application_features(tables["previous_application"], tables["installments_payments"]),
+        "pos": pc.pos_cash_features(tables["pos_cash_balance"]),
+        "installments": ins.installment_features(tables["installments_payments"]),
+        "card": cc.credit_card_features(tables["credit_card_balance"]),
+    }
+    origin = {c: block for block, df in blocks.items() for c in df.columns} | dict.fromkeys(cross_ratio_columns(), "cross")
+    origin |= dict.fromkeys(base.columns, "application")
+    matrix = join_features(base, list(blocks.values()), KEY).withColumns(cross_ratio_columns())
+    return matrix.select(*[F.col(f.name).alias(f.name, metadata={**(f.metadata or {}), "block": origin[f.name]})
+                           for f in matrix.schema.fields])
+
+
+# Columns of each block besides its category shares, whose number depends on the data.
+BLOCK_COLUMNS = {"application": 123, "bureau": 172, "previous": 201, "pos": 23, "installments": 96, "card": 122, "cross": 16}
+
+
+class IncompleteMatrix(ValueError):
+    """A stored feature matrix lacks columns of a block or has some too many."""
+
+
+def column_catalogue(schema: StructType, shares: dict[str, dict[str, list[str]]]) -> list[tuple]:
+    """(column, block, source column, source value) of every column of a stored matrix.
+
+    Each column carries its origin as metadata.  ``shares`` holds, by block and source column, the
+    values that must have a share column; anything else than these and ``BLOCK_COLUMNS`` raises
+    :class:`IncompleteMatrix`.
+    """
+    rows = [(f.name, f.metadata.get("block"), f.metadata.get("source_column"), f.metadata.get("source_value"))
+            for f in schema.fields]
+    fixed = Counter(block for _, block, source, _ in rows if source is None)
+    found = Counter((block, source, value) for _, block, source, value in rows if source is not None)
+    wanted = Counter((block, col, v) for block, cols in shares.items() for col, values in cols.items() for v in values)
+    problems = [f"{block}: {fixed[block]} columns, not {BLOCK_COLUMNS.get(block, 0)}"
+                for block in sorted(fixed.keys() | BLOCK_COLUMNS.keys(), key=str) if fixed[block] != BLOCK_COLUMNS.get(block, 0)]
+    problems += [f"no share of {x}" for x in wanted - found] + [f"unexpected share of {x}" for x in found - wanted]
+    if problems:
+        raise IncompleteMatrix("; ".join(problems[:10]))
+    return rows
