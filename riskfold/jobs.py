@@ -1077,11 +1077,15 @@ def grid_search_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def _run_folder_of(spark: SparkSession, data_dir: str) -> str:
     """Where training runs on ``data_dir`` are kept in the shared folder."""
     import os
-    return os.path.join(shared_folder(spark), "training_runs", os.path.basename(_matrix_folder(spark, data_dir)))
+    return os.path.join(shared_folder(spark), "risk_models", os.path.basename(_matrix_folder(spark, data_dir)))
 
 
 def _training_run(spark: SparkSession, data_dir: str) -> str:
-    """Fits the model once and writes ``model``, ``scores`` and ``report`` into a new folder, which it returns."""
+    """Fits the model once and writes what came of it into a new folder, which it returns.
+
+    ``model`` holds all fitted steps, ``scores`` the unlabelled applicants, ``out_of_fold`` the labelled
+    ones, each scored by a model that never saw it, and ``report`` what was clipped and dropped.
+    """
     import os
     from riskfold.plans.modeling import train_and_score as fit_and_score
     from riskfold.sources import run_folder, write_scores, write_table
@@ -1089,6 +1093,7 @@ def _training_run(spark: SparkSession, data_dir: str) -> str:
     run = run_folder(_run_folder_of(spark, data_dir))
     model.save(spark, os.path.join(run, "model"))
     write_scores(conform(scores, "SK_ID_CURR bigint, TARGET double"), "SK_ID_CURR", "TARGET", os.path.join(run, "scores"))
+    write_table(report.out_of_fold, os.path.join(run, "out_of_fold"))
     write_table(report.table(spark), os.path.join(run, "report"))
     return run
 
@@ -1112,9 +1117,9 @@ def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one training run did: clip bounds and shares, dropped features, cross-validated AUC.
 
-    The scores of the same run are written beside it.
+    It reports the newest run on these tables, whose model and scores are written beside it.
     """
-    return spark.read.parquet(f"{_training_run(spark, data_dir)}/report")
+    return spark.read.parquet(f"{stored_training_run(spark, data_dir)}/report")
 
 
 def score_with_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -1129,21 +1134,11 @@ def score_with_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_band_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of defaulters that each tenth of labelled applicants catches, scored by models that never saw them.
-
-    The out-of-fold scores are written to the shared folder.
-    """
-    import os
-    from riskfold.plans.modeling import RiskModel, out_of_fold_scores, score_bands
-    from riskfold.sources import run_folder, write_table
-    model = RiskModel.load(spark, f"{stored_training_run(spark, data_dir)}/model")
-    scores = out_of_fold_scores(stored_features(spark, data_dir), [f.feature for f in model.features],
-                                [f.feature for f in model.features if f.lower is not None])
-    path = os.path.join(run_folder(os.path.join(shared_folder(spark), "backtests")), "scores")
-    write_table(scores, path)
-    return conform(score_bands(spark.read.parquet(path)),
-                   "band int, applicants bigint, defaulters bigint, lowest_score double, mean_score double, "
-                   "highest_score double, captured double")
+    """Share of defaulters that each tenth of labelled applicants catches, scored by models that never saw them."""
+    from riskfold.plans.modeling import score_bands
+    scores = spark.read.parquet(f"{stored_training_run(spark, data_dir)}/out_of_fold")
+    return conform(score_bands(scores), "band int, applicants bigint, defaulters bigint, lowest_score double, "
+                                        "mean_score double, highest_score double, captured double")
 
 
 def score_applicants(spark: SparkSession, data_dir: str, out_path: str) -> None:
