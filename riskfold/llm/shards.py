@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -68,10 +69,10 @@ def _groups(rows: DataFrame) -> DataFrame:
 
 
 def _place_large(large: list, target: float, n_shards: int) -> tuple[dict, list[float]]:
-    """Largest group first, each to the emptiest shard; a group beyond half a shard is cut up."""
+    """Largest group first, each to the emptiest shard; a group beyond a whole shard is cut up."""
     pieces = []
     for row in large:
-        n = max(1, -int(-row["bytes"] // (target / 2)))
+        n = math.ceil(row["bytes"] / target)
         pieces += [(row["bytes"] / n, tuple(row[k] for k in GROUP), i, n) for i in range(n)]
     load, placed = [0.0] * n_shards, {}
     for weight, key, i, n in sorted(pieces, key=lambda p: (-p[0], p[1], p[2])):
@@ -136,9 +137,10 @@ def shard_by_bytes(docs: DataFrame, n_shards: int = 16) -> DataFrame:
     The distinct texts, weighted by the bytes of all their copies, are split again and again
     at the weighted median of the dimension (source, language, length or id) in which a node
     is widest, until a leaf has one shard's bytes.  Medians come from histograms that the
-    executors sum.  Equal texts share a shard, unless their copies outweigh half a shard: these
+    executors sum.  Equal texts share a shard, unless their copies outweigh a whole one: these
     are cut into pieces by id.  ``size`` is the text's UTF-8 bytes plus 1, so empty and null texts
     weigh 1 and count as equal.  Inside a shard, rows get a gapless ``slot`` from 0 in hashed order.
+    Rows that repeat an id or a whole row are dealt like any others.
 
     Returns one row per input row: ``doc_id, size, text_crc32, shard, slot``.
     """
