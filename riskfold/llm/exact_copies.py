@@ -9,6 +9,8 @@ from riskfold.llm.tables import flag_maybe_in, maybe_in, text_or_empty, without
 from riskfold.session import cut_lineage
 
 PREFIX_CHARS = 64
+# Groups above this share of all rows are looked up by broadcast: at most 1 / LARGE_GROUP of them.
+LARGE_GROUP = 0.001
 
 
 def find_copies(docs: DataFrame, digest_all: bool = False) -> DataFrame:
@@ -37,11 +39,16 @@ def find_copies(docs: DataFrame, digest_all: bool = False) -> DataFrame:
         "doc_id", "shared", F.when(whole, F.sha2("text", 256)).alias("digest"),
         F.monotonically_increasing_id().alias("row")))
     candidates = rows.where("shared")
-    groups = (candidates.groupBy("digest")
-              .agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("group_size"))
-              .where("group_size > 1"))
+    groups = cut_lineage(candidates.groupBy("digest")
+                         .agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("group_size"))
+                         .where("group_size > 1"))
+    # The copies of a very common text stay where they are; only small groups meet by digest.
+    is_large = F.col("group_size") > rows.count() * LARGE_GROUP
+    large, small = F.broadcast(groups.where(is_large)), groups.where(~is_large)
     alone = {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
-    grouped = candidates.join(groups, "digest", "left").select(
+    matched = candidates.join(large, "digest").unionByName(
+        candidates.join(large, "digest", "left_anti").join(small, "digest", "left"))
+    grouped = matched.select(
         "doc_id",
         F.when(F.col("keep").isNull(), alone["keep_id"]).otherwise(F.col("keep.doc_id")).alias("keep_id"),
         F.coalesce("group_size", alone["group_size"]).alias("group_size"),
