@@ -5,12 +5,14 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import zlib
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from riskfold.session import cut_lineage
 
@@ -24,6 +26,9 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURE_SCHEMA = ("url_key string, captured_at string, page_id long, url string, record_type string, "
                   "payload_bytes long, payload_digest string, refers_to long, archive string, record_offset long")
 ORDER = ["url_key", "captured_at", "page_id"]
+# The blank lines after a record, as a gzip member: the same bytes every time.
+RECORD_END = gzip.compress(b"\r\n\r\n", mtime=0)
+PACKED_CHUNK = 1 << 14
 
 
 def plan_records(pages: DataFrame, least_bytes: int = LEAST_REVISIT_BYTES) -> DataFrame:
@@ -50,12 +55,19 @@ def capture_time(page_id: Column) -> Column:
     return F.timestamp_seconds(F.lit(1704067200) + F.coalesce(page_id, F.lit(0)))
 
 
+@F.pandas_udf(BinaryType())
+def pack(records: pd.Series) -> pd.Series:
+    """Each record as a gzip member of its own."""
+    return records.map(lambda r: gzip.compress(r.encode(), compresslevel=5, mtime=0))
+
+
 def write_archives(pages: DataFrame, folder: str, captured_at: Column | None = None) -> None:
     """Writes one WARC/1.1 record per page to gzipped files under the new path ``folder``.
 
     ``pages`` has ``page_id, url, html``; null html is an empty payload, a null url becomes the
-    record's own URN.  Spark's text writer makes the files, so any store that it reaches
-    will do: the blank lines that end a record are its line separator.
+    record's own URN.  Every record begins a gzip member, so a reader can start at any of them.
+    Spark's text writer makes the files, so any store that it reaches will do: it writes the
+    packed bytes as they are, and its line separator is the packed end of a record.
     """
     when = capture_time(F.col("page_id")) if captured_at is None else captured_at
     wanted = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), when.alias("captured_at"))
@@ -86,7 +98,8 @@ def write_archives(pages: DataFrame, folder: str, captured_at: Column | None = N
     (wanted.withColumn("_key", key).repartition(n, "_key").join(plans, "_key")
      .withColumn("_plan", own).select("page_id", "url", "html", "captured_at", "_plan.payload_bytes",
                                       "_plan.payload_digest", "_plan.record_type", "_plan.refers_to")
-     .select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(folder))
+     .select(pack(record).cast("string").alias("value"))
+     .write.option("encoding", "ISO-8859-1").option("lineSep", RECORD_END.decode("latin-1")).text(folder))
 
 
 def url_key(url: str) -> str:
@@ -115,19 +128,34 @@ def _page(urn: str | None) -> int | None:
     return int(digits) if digits else None
 
 
+def unpack(content: bytes, start: int = 0) -> tuple[bytes, int]:
+    """The unpacked gzip member that begins at ``start``, and where the next one begins."""
+    packed, member, parts = memoryview(content), zlib.decompressobj(wbits=31), []
+    while not member.eof:
+        if start >= len(packed):
+            raise ValueError("the archive ends inside a record")
+        chunk = packed[start:start + PACKED_CHUNK]
+        parts.append(member.decompress(chunk))
+        start += len(chunk)
+    return b"".join(parts), start - len(member.unused_data)
+
+
 def read_records(content: bytes, archive: str) -> Iterator[tuple]:
-    """Captures of one gzipped archive; sizes and digests are those of the payloads as read."""
-    stream = io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(content)))
-    while True:
-        offset = stream.tell()
-        version = stream.readline()
-        if not version:
-            return
-        if not version.startswith(b"WARC/"):
+    """Captures of one archive; sizes and digests are those of the payloads as read.
+
+    ``record_offset`` is the packed byte at which a record's gzip member begins.
+    """
+    end = 0
+    while end < len(content):
+        offset = end
+        record, end = unpack(content, offset)
+        if not record.strip(b"\r\n"):
+            continue
+        stream = io.BytesIO(record)
+        if not stream.readline().startswith(b"WARC/"):
             raise ValueError(f"{archive}: no record at byte {offset}")
         head = _headers(stream)
         block = io.BytesIO(stream.read(int(head["content-length"])))
-        stream.read(4)
         block.readline()
         size = int(_headers(block)["content-length"])
         payload, digest = block.read(), head["warc-payload-digest"].removeprefix("sha1:")
@@ -186,6 +214,8 @@ def _order_of(row: tuple) -> tuple:
 def read_captures(spark: SparkSession, folder: str) -> DataFrame:
     """All captures of the archives under ``folder``, in order of URL key, time and page id.
 
+    No archives or no records give an empty history; pages without an id come first among equals.
+
     Each archive gives a run sorted by that order.  The runs are dealt to ranges of it, and every
     range merges its parts of all runs with a loser tree, so the partitions of the result,
     read one after another, are the captures' global history.  A hot URL is spread over ranges

@@ -113,6 +113,18 @@ def test_shards_are_even_and_gapless(spark):
     assert found[found.doc_id >= 5000]["shard"].nunique() == 1
 
 
+@pytest.mark.parametrize("copies, n_shards", [(150, 1), (500, 3)])
+def test_copies_share_a_shard_that_can_hold_them(spark, copies, n_shards):
+    """Four shards: the copies weigh 0.5 to 0.8 of one, then more than two."""
+    rows = [(i, f"{i:099d}", "en", "s1", "x") for i in range(650 if copies == 150 else 300)]
+    rows += [(5000 + i, "c" * 99, "en", "s1", "x") for i in range(copies)] + [(5000, "c" * 99, "en", "s1", "x"), (9000, None, None, None, None)]
+    found = shards.shard_by_bytes(spark.createDataFrame(rows, DOCS), 4).toPandas()
+    assert len(found) == len(rows)
+    assert found[(found.doc_id >= 5000) & (found.doc_id < 9000)]["shard"].nunique() == n_shards
+    last = found[found.doc_id == 9000].iloc[0]
+    assert (last["size"], last["text_crc32"]) == (1, 0)
+
+
 def test_licenses(spark):
     mit = LICENSE_TEXTS["MIT"][0]
     rows = [(1, "Copyright (c) 2020 Made-up Name\n\n" + mit.upper().replace(",", " ;")), (2, mit + " More."), (3, None),
@@ -208,6 +220,24 @@ def test_archives(spark, tmp_path):
                for r in found for h in [(rows[r.page_id - 1][2] or "").encode()])
     keys = [(r.url_key, r.captured_at) for r in found]
     assert keys == sorted(keys)
+    for r in found:
+        with open(tmp_path / "w" / r.archive, "rb") as file:
+            file.seek(r.record_offset)
+            record = archives.unpack(file.read())[0].decode()
+        assert f"WARC-Record-ID: <{archives.RECORD_URN}{r.page_id}>" in record
+        assert r.record_type == "revisit" or record.endswith("\r\n\r\n" + (rows[r.page_id - 1][2] or ""))
+
+
+def test_archives_of_repeated_and_missing_ids(spark, tmp_path):
+    schema = "page_id long, url string, html string, record_type string"
+    rows = [(None, "http://a.example/", "x", "clash"), (7, "http://a.example/", "y" * 2000, None),
+            (7, "http://a.example/", "y" * 2000, None), (8, "http://a.example/", None, None)]
+    archives.write_archives(spark.createDataFrame(rows, schema), str(tmp_path / "w"))
+    found = archives.read_captures(spark, str(tmp_path / "w")).collect()
+    assert sorted((r.page_id or 0, r.payload_bytes, r.record_type) for r in found) == [
+        (0, 1, "response"), (7, 2000, "response"), (7, 2000, "response"), (8, 0, "response")]
+    archives.write_archives(spark.createDataFrame([], schema), str(tmp_path / "none"))
+    assert archives.read_captures(spark, str(tmp_path / "none")).count() == 0
 
 
 def test_loser_tree_merges():
