@@ -1150,18 +1150,20 @@ def score_applicants(spark: SparkSession, data_dir: str, out_path: str) -> None:
 # --------------------------------------------------------------------------- user functions per group
 
 def apply_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A user function over each applicant's earlier applications, one row per applicant.
+    """A user function over each applicant's whole history in time order, one row per applicant.
 
-    The example function measures the longest run of consecutive refusals in
-    decision order and the approval share, a sequential rule that is natural in
-    pandas; :func:`riskfold.operators.grouped.apply_per_group` runs it per group
-    over Arrow batches.
+    The function of :mod:`riskfold.plans.timeline` measures runs of refusals and of overdue days,
+    refusals while something was overdue, and outside loans taken after a refusal.
+    An applicant without applications has no approval share.
     """
-    from riskfold.operators.grouped import apply_per_group as per_group, refusal_streaks
-    prev = load(spark, data_dir, "previous_application").select(
-        "SK_ID_CURR", "SK_ID_PREV", "DAYS_DECISION", "NAME_CONTRACT_STATUS")
-    return per_group(prev, ["SK_ID_CURR"], refusal_streaks,
-                     "SK_ID_CURR bigint, applications long, approved_share double, longest_refusal_run long")
+    from riskfold.operators.grouped import apply_per_group as per_group
+    from riskfold.plans import timeline as tl
+    applicants = load(spark, data_dir, "application_train", ["SK_ID_CURR"]).unionByName(
+        load(spark, data_dir, "application_test", ["SK_ID_CURR"]))
+    history = [load(spark, data_dir, t) for t in (
+        "bureau", "bureau_balance", "previous_application", "installments_payments", "pos_cash_balance",
+        "credit_card_balance")]
+    return per_group(tl.timeline(applicants, *history), ["SK_ID_CURR"], tl.sequence_features, tl.SEQUENCE_SCHEMA, tl.ORDER)
 
 
 # --------------------------------------------------------------------------- label comparisons of history rows

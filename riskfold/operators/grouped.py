@@ -4,32 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 
 
-def apply_per_group(df: DataFrame, keys: Sequence[str], func: Callable[[pd.DataFrame], pd.DataFrame],
-                    schema: str) -> DataFrame:
-    """Run ``func`` on each group's rows (a pandas frame) and stack its outputs.
+def apply_per_group(df: DataFrame, keys: Sequence[str], func: Callable, schema: str,
+                    order_by: Sequence[str] = ()) -> DataFrame:
+    """Run ``func`` on each group's rows and stack its outputs.
 
-    Each group is handed to one Python worker as a whole, so this suits groups
-    of bounded size (e.g. an applicant's earlier applications); statistics over
-    unbounded groups belong in the aggregate operators.
+    ``func`` takes and returns a pandas frame, or, by its type hints, an iterator of frames.
+    An iterator brings a group in batches, so a group of any size fits in memory.
+    With ``order_by``, the rows of a group come in ascending order of these columns.
     """
+    if order_by:
+        # Grouping needs no shuffle or sort beyond these, so this order lasts.
+        df = df.repartition(*keys).sortWithinPartitions(*keys, *order_by)
     return df.groupBy(*keys).applyInPandas(func, schema)
-
-
-def refusal_streaks(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Applications, approval share and longest run of consecutive refusals (decision order)."""
-    g = pdf.sort_values(["DAYS_DECISION", "SK_ID_PREV"])
-    refused = (g["NAME_CONTRACT_STATUS"] == "Refused").to_numpy()
-    best = run = 0
-    for r in refused:
-        run = run + 1 if r else 0
-        best = max(best, run)
-    return pd.DataFrame({
-        "SK_ID_CURR": [int(g["SK_ID_CURR"].iloc[0])],
-        "applications": [len(g)],
-        "approved_share": [float((g["NAME_CONTRACT_STATUS"] == "Approved").mean())],
-        "longest_refusal_run": [best],
-    })

@@ -147,12 +147,49 @@ def test_profiles_match_pandas(spark):
     assert row["min"] == bureau["DAYS_CREDIT"].min() and row["narrow_type"] == "smallint"
 
 
-def test_apply_per_group_matches_pandas(spark):
-    prev = table("previous_application")
-    got = jobs.apply_per_group(spark, D).toPandas().set_index("SK_ID_CURR")
-    assert len(got) == prev["SK_ID_CURR"].nunique()
-    one = prev[prev["SK_ID_CURR"] == got.index[0]]
-    assert got.iloc[0]["applications"] == len(one)
+@pytest.mark.parametrize("batch_rows", ["7", "10000"])
+def test_history_sequences_match_plain_loop(spark, batch_rows):
+    """Every applicant's entries walked one by one, whatever the batches a group comes in."""
+    bureau, previous = table("bureau"), table("previous_application")
+    entries = []
+    months = table("bureau_balance").merge(bureau[["SK_ID_BUREAU", "SK_ID_CURR"]])
+    entries += zip(months.SK_ID_CURR, months.MONTHS_BALANCE * 30, months.STATUS.isin(list("12345")))
+    paid = table("installments_payments")
+    entries += zip(paid.SK_ID_CURR, paid.DAYS_INSTALMENT, ~(paid.DAYS_ENTRY_PAYMENT <= paid.DAYS_INSTALMENT))
+    for name in ("pos_cash_balance", "credit_card_balance"):
+        t = table(name)
+        entries += zip(t.SK_ID_CURR, t.MONTHS_BALANCE * 30, t.SK_DPD > 0)
+    days, history = {}, {}
+    for who, day, overdue in entries:
+        days[who, day] = days.get((who, day), False) or bool(overdue)
+    for (who, day), overdue in days.items():
+        history.setdefault(who, []).append((day, 0, 0, overdue))
+    for who, day, loan, status in zip(previous.SK_ID_CURR, previous.DAYS_DECISION, previous.SK_ID_PREV,
+                                      previous.NAME_CONTRACT_STATUS):
+        history.setdefault(who, []).append((day, 1, loan, status))
+    for who, day, loan in zip(bureau.SK_ID_CURR, bureau.DAYS_CREDIT, bureau.SK_ID_BUREAU):
+        history.setdefault(who, []).append((day, 2, loan, None))
+
+    want = {}
+    for who in [*table("application_train").SK_ID_CURR, *table("application_test").SK_ID_CURR]:
+        n = approved = refusals = late = most_refusals = most_late = while_overdue = after_refusal = 0
+        for _, kind, _, what in sorted(history.get(who, []), key=lambda e: e[:3]):
+            if kind == 0:
+                late = late + 1 if what else 0
+            elif kind == 1:
+                n, approved = n + 1, approved + (what == "Approved")
+                refusals = refusals + 1 if what == "Refused" else 0
+                while_overdue += what == "Refused" and late > 0
+            else:
+                after_refusal += refusals > 0
+            most_refusals, most_late = max(most_refusals, refusals), max(most_late, late)
+        want[who] = (n, approved / n if n else None, most_refusals, most_late, while_overdue, after_refusal)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(setting, batch_rows)
+    try:
+        assert {r[0]: tuple(r)[1:] for r in jobs.apply_per_group(spark, D).collect()} == want
+    finally:
+        spark.conf.unset(setting)
 
 
 def test_ingest_writes_typed_copies_and_reruns_replace(spark):
