@@ -272,7 +272,8 @@ def category_shares_long(df: DataFrame, key: str, cols: Sequence[str],
     """Long-form shares: one row per key, column and vocabulary value, zeros included.
 
     Rows are counted by key and value, then joined to every value of the column's vocabulary (by
-    default all its distinct values), so any number of values will do.
+    default all its distinct values), so any number of values will do.  Each part of the keys gets
+    its own copy of the vocabulary: the join never rests on the few column names alone.
     Missing values count in the denominator only.
     """
     entries = [F.struct(F.lit(c).alias("_column"), F.col(c).cast("string").alias("_value")) for c in cols]
@@ -284,7 +285,10 @@ def category_shares_long(df: DataFrame, key: str, cols: Sequence[str],
                                                  "_column string, _value string")
     long = long.where(F.col(key).isNotNull())
     counts = long.groupBy(key, "_column", "_value").agg(F.count("*").alias("_n"))
-    wanted = counts.groupBy(key, "_column").agg(F.sum("_n").alias("_rows")).join(levels, "_column")
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    levels = levels.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    wanted = (counts.groupBy(key, "_column").agg(F.sum("_n").alias("_rows"))
+              .withColumn("_part", F.pmod(F.hash(key), F.lit(parts))).join(levels, ["_column", "_part"]))
     share = F.coalesce("_n", F.lit(0)) / F.col("_rows")
     return wanted.join(counts.where("_value is not null"), [key, "_column", "_value"], "left").select(
         key, F.col("_column").alias(names[0]), F.col("_value").alias(names[1]), share.alias(names[2]))

@@ -10,16 +10,16 @@ never by sorting all rows on one task.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, NumericType
+from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, NumericType, StructField, StructType
 
 from riskfold.functions.arith import as_col, flag
-from riskfold.operators.quantiles import exact_quantiles
+from riskfold.operators.quantiles import exact_quantiles, rank_values
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -133,9 +133,12 @@ def value_counts(df: DataFrame, cols: Sequence[str], by: str | None = None) -> D
     keep = [by] if by else []
     long = unpivot(df, cols, keep, cast="string").where(F.col("value").isNotNull())
     part = ["column_name", *keep]
-    counts = long.groupBy(*part, "value").count()
-    total = F.sum("count").over(Window.partitionBy(*part))
-    return counts.withColumn("percent", F.col("count") * 100.0 / total)
+    counts = long.groupBy(*part, "value").count().alias("c")
+    # One row per column and class.
+    totals = counts.groupBy(*part).agg(F.sum("count").alias("total")).alias("t")
+    same = [F.col(f"c.{k}").eqNullSafe(F.col(f"t.{k}")) for k in part]
+    return counts.join(F.broadcast(totals), same).select(
+        "c.*", (F.col("count") * 100.0 / F.col("total")).alias("percent"))
 
 
 def lump_rare(df: DataFrame, col: str, min_percent: float = 2.0, other: str = "other") -> DataFrame:
@@ -152,15 +155,16 @@ def target_rate(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
     """Per category of each column: count, share, positive rate (0 when no positive) and rank.
 
     rank 1 is the highest rate within the column; ties go to the larger count,
-    then the smaller value.
+    then the smaller value.  A column may have any number of values: their order
+    is found in ranges, not in one task per column.
     """
     long = unpivot(df, cols, [label], cast="string").where(F.col("value").isNotNull())
     g = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"),
                                                  F.avg(F.col(label).cast("double")).alias("rate"))
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("column_name"))
-    w = Window.partitionBy("column_name").orderBy(F.col("rate").desc(), F.col("count").desc(),
-                                                  F.col("value").asc())
-    return g.withColumn("share", share).withColumn("rank", F.row_number().over(w))
+    order = F.struct(F.col("rate").isNull(), -F.col("rate"), -F.col("count"), F.col("value"))
+    ranked = rank_values(g.withColumns({"order": order, "one": F.lit(1)}), ["column_name"], "order", ["count", "one"])
+    return ranked.select("column_name", "value", "count", "rate", (F.col("count") / F.col("all_count")).alias("share"),
+                         (F.col("below_one") + 1).cast("int").alias("rank"))
 
 
 def crosstab_percent(df: DataFrame, rows: str, col: str) -> DataFrame:
@@ -293,8 +297,8 @@ def density(df: DataFrame, cols: Sequence[str], by: str | None = None, points: i
     """Gaussian kernel density on an evenly spaced grid per column and class.
 
     Bandwidth h = s * n^(-1/5) (s the sample deviation), or s * ``bandwidth_factor``.
-    The grid spans min - 3h to max + 3h.  Each value adds its kernel to every
-    grid point; partial sums are combined per (column, class, point).
+    The grid spans min - 3h to max + 3h.  Every task adds its values' kernels up
+    on the grid, so it passes on at most ``points`` rows per column and class.
     """
     keep = [by] if by else []
     part = ["column_name", *keep]
@@ -302,16 +306,28 @@ def density(df: DataFrame, cols: Sequence[str], by: str | None = None, points: i
     st = long.groupBy(*part).agg(F.count("value").alias("n"), F.stddev_samp("value").alias("s"),
                                  F.min("value").alias("lo"), F.max("value").alias("hi"))
     h = (F.col("s") * (F.pow(F.col("n"), -0.2) if bandwidth_factor is None else F.lit(bandwidth_factor)))
-    st = st.where((F.col("n") >= 2) & (F.col("s") > 0)).withColumn("h", h)
-    start = F.col("lo") - 3 * F.col("h")
-    step = (F.col("hi") - F.col("lo") + 6 * F.col("h")) / (points - 1)
-    pts = long.join(st, part).select(*part, "value", "n", "h", start.alias("x0"), step.alias("dx"),
-                                     F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    x = F.col("x0") + F.col("point") * F.col("dx")
-    k = F.exp(-F.pow(x - F.col("value"), 2) / (2 * F.pow(F.col("h"), 2)))
-    dens = pts.groupBy(*part, "point").agg(F.sum(k).alias("_k"), F.first("n").alias("n"),
-                                           F.first("h").alias("h"), F.first("x0").alias("x0"),
-                                           F.first("dx").alias("dx"))
+    st = st.where((F.col("n") >= 2) & (F.col("s") > 0)).withColumn("h", h).select(
+        *part, "n", "h", (F.col("lo") - 3 * F.col("h")).alias("x0"),
+        ((F.col("hi") - F.col("lo") + 6 * F.col("h")) / (points - 1)).alias("dx"))
+    names = st.columns
+
+    def on_grid(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[tuple, np.ndarray] = {}
+        for batch in batches:
+            for key, values in batch.groupby(names)["value"]:
+                width, start, step = key[-3:]
+                x = start + np.arange(points) * step
+                total = sums.setdefault(key, np.zeros(points))
+                for some in np.array_split(values.to_numpy(), len(values) // 1000 + 1):
+                    total += np.exp(-((x - some[:, None]) ** 2) / (2 * width ** 2)).sum(axis=0)
+        for key, total in sums.items():
+            yield pd.DataFrame({**dict(zip(names, key)), "point": np.arange(points), "k": total})
+
+    # The statistics have one row per column and class.
+    joined = long.join(F.broadcast(st), part).select(*names, "value")
+    schema = StructType([*joined.select(*names).schema, StructField("point", IntegerType()), StructField("k", DoubleType())])
+    dens = joined.mapInPandas(on_grid, schema).groupBy(*part, "point").agg(
+        F.sum("k").alias("_k"), *[F.first(c).alias(c) for c in ("n", "h", "x0", "dx")])
     return dens.select(*part, "point", (F.col("x0") + F.col("point") * F.col("dx")).alias("x"),
                        (F.col("_k") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"))
 
