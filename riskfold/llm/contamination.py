@@ -46,18 +46,42 @@ def _postings(starts: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n) + starts[terms][owner], owner
 
 
+@dataclass
+class PartRuns:
+    """Distinct word runs of the parts of items, and the parts that have each; ``sizes`` are the run lengths in use."""
+
+    hashes: np.ndarray
+    starts: np.ndarray
+    parts: np.ndarray
+    per_part: np.ndarray
+    sizes: list[int]
+
+
+def _part_runs(parts: list[np.ndarray]) -> PartRuns:
+    found = [shingles(part, RUN_WORDS) for part in parts]
+    per_part = np.array([len(f) for f in found])
+    runs, part = np.concatenate(found), np.repeat(np.arange(len(parts)), per_part)
+    order = np.argsort(runs, kind="stable")
+    hashes, starts = np.unique(runs[order], return_index=True)
+    return PartRuns(hashes, np.append(starts, len(runs)), part[order], per_part,
+                    sorted({min(RUN_WORDS, len(part)) for part in parts if len(part)}))
+
+
 @dataclass
 class ItemIndex:
     """Inverted index; weights are shares of ``least``, the lowest score at which an item can be found in a passage.
 
-    ``least`` itself is a share of the score that the item gives itself.  ``runs`` has, by their
-    number of words, the runs of which every passage with an item has at least one.
+    ``least`` itself is a share of the score that the item gives itself.  Terms are in ascending
+    order of ``heaviest``, their largest weight in any item.  Items have two parts each, question and
+    answer, numbered ``2 * item`` and ``2 * item + 1``; ``runs`` lists the parts of every word run.
     """
 
     item_ids: np.ndarray
-    words: list[np.ndarray]
+    lengths: np.ndarray
     answer_from: np.ndarray
     terms: np.ndarray
+    term_order: np.ndarray
+    heaviest: np.ndarray
     starts: np.ndarray
     items: np.ndarray
     weights: np.ndarray
@@ -65,7 +89,7 @@ class ItemIndex:
     blocks: np.ndarray
     block_weights: np.ndarray
     least: np.ndarray
-    runs: dict[int, np.ndarray]
+    runs: PartRuns
     passage_words: int
 
 
@@ -140,85 +164,128 @@ def build_index(items: pd.DataFrame, least: float = LEAST_SCORE, counts: ItemCou
     idf = np.log(1 + (counts.items - with_term + 0.5) / (with_term + 0.5))
     weight = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[item] * counts.items / counts.words))
     weight /= np.bincount(item, weight, len(hashed))[item]
-    lowest, runs = np.empty(len(hashed)), {}
+    lowest = np.empty(len(hashed))
     by_item = np.argsort(item, kind="stable")
     for i, own in enumerate(np.split(by_item, np.searchsorted(item[by_item], np.arange(1, len(hashed))))):
         _, words, cut = hashed[i]
-        telling = [part for part, enough in ((words[:cut], RUN_WORDS), (words[cut:], LEAST_ANSWER_WORDS))
-                   if len(part) >= enough]
-        bounds = [_least_of_half(part, terms[term[own]], weight[own]) for part in telling]
+        bounds = [_least_of_half(part, terms[term[own]], weight[own])
+                  for part, enough in ((words[:cut], RUN_WORDS), (words[cut:], LEAST_ANSWER_WORDS)) if len(part) >= enough]
         if cut < RUN_WORDS:
-            telling.append(words[:cut])
             bounds.append(least)
         # Slightly lower, as sums of weights are rounded.
         lowest[i] = min(bounds) * (1 - 1e-9)
-        for part in telling:
-            runs.setdefault(min(RUN_WORDS, len(part)), []).append(shingles(part, RUN_WORDS))
     weight /= lowest[item]
+    heaviest = np.maximum.reduceat(weight, np.searchsorted(term, np.arange(len(terms))))
+    by_weight = np.argsort(heaviest, kind="stable")
+    term_order = np.empty(len(terms), np.int64)
+    term_order[by_weight] = np.arange(len(terms))
+    order = np.lexsort((item, term_order[term]))
+    term, item, weight = term_order[term][order], item[order], weight[order]
     n_blocks = (len(hashed) - 1) // BLOCK_ITEMS + 1
     in_block, at = np.unique(term * n_blocks + item // BLOCK_ITEMS, return_index=True)
-    starts = np.searchsorted(term, np.arange(len(terms) + 1))
+    every = np.arange(len(terms) + 1)
     return ItemIndex(
-        np.array([i for i, _, _ in hashed]), [w for _, w, _ in hashed], np.array([a for _, _, a in hashed]), terms,
-        starts, item, weight, np.searchsorted(in_block // n_blocks, np.arange(len(terms) + 1)), in_block % n_blocks,
-        np.maximum.reduceat(weight, at), lowest, {n: np.unique(np.concatenate(r)) for n, r in runs.items()},
-        2 * counts.longest)
+        np.array([i for i, _, _ in hashed]), lengths, np.array([a for _, _, a in hashed]), terms, term_order,
+        heaviest[by_weight], np.searchsorted(term, every), item, weight, np.searchsorted(in_block // n_blocks, every),
+        in_block % n_blocks, np.maximum.reduceat(weight, at), lowest,
+        _part_runs([part for _, words, cut in hashed for part in (words[:cut], words[cut:])]), 2 * counts.longest)
 
 
-def retrieve(index: ItemIndex, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
-    """All (text, start, end, item, score) where the passage ``words[start:end]`` scores enough to have the item.
+def _passages(first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, start and end of passages of ``size`` words that overlap by half, so that each item fits into one."""
+    half = size // 2
+    count = np.maximum(1, -(-np.diff(first) // half) - 1)
+    text = np.repeat(np.arange(len(count)), count)
+    start = first[text] + half * (np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count))
+    return text, start, np.minimum(start + 2 * half, first[text + 1])
 
-    ``first`` has the place of each text's first word.  Passages overlap by half, so that each item
-    fits into one.  Those without any run of an item are ruled out, the rest block by block by the
-    largest weights in each block; only items of blocks that can score enough are scored.
+
+def _members(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places from each ``start`` to its ``end``, and which of the ranges each belongs to."""
+    size = end - start
+    owner = np.repeat(np.arange(len(size)), size)
+    return np.arange(len(owner)) + np.repeat(start - np.cumsum(size) + size, size), owner
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)
+    return keys[np.concatenate((np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1]))]
+
+
+def score_passages(index: ItemIndex, owner: np.ndarray, term: np.ndarray, n_passages: int) -> np.ndarray:
+    """Scores of passages with all items that can reach 1; of others, any number below 1.
+
+    ``owner, term`` are the distinct terms of each passage, lightest first.  Up to its pivot, a
+    passage's terms weigh less than 1 together, so an item needs one from there on: only those terms
+    look for blocks of items, and the lighter ones count in full.  Blocks that stay below 1 even with
+    the largest weight of each term are skipped.
+    """
+    n_blocks, n_items = int(index.blocks.max()) + 1, len(index.item_ids)
+    total = np.cumsum(index.heaviest[term])
+    begin = np.searchsorted(owner, np.arange(n_passages + 1))
+    before = np.concatenate(([0.0], total))[begin[:-1]]
+    # Slightly lower, as sums over all passages are rounded.
+    light = total - before[owner] < 1 - 1e-6
+    spare = np.bincount(owner[light], index.heaviest[term[light]], n_passages)
+    spot, of = _postings(index.block_starts, term[~light])
+    bound = np.bincount(owner[~light][of] * n_blocks + index.blocks[spot], index.block_weights[spot], n_passages * n_blocks)
+    bound = bound.reshape(-1, n_blocks)
+    reach = (bound > 0) & (bound + spare[:, None] >= 1 - 1e-9)
+    some = reach.any(axis=1)[owner]
+    spot, of = _postings(index.starts, term[some])
+    passage, item = owner[some][of], index.items[spot]
+    if not reach.all():
+        inside = reach[passage, item // BLOCK_ITEMS]
+        passage, item, spot = passage[inside], item[inside], spot[inside]
+    return np.bincount(passage * n_items + item, index.weights[spot], n_passages * n_items).reshape(-1, n_items)
+
+
+def retrieve(index: ItemIndex, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Texts and items where a passage scores enough to have the item, with the share of its word runs there.
+
+    ``first`` has the place of each text's first word.  Every passage of every text queries the
+    index.  Yields arrays of text, item, score, and the shares of the question's and of the answer's
+    runs in the passage; retrieved items of which the passage has no run are left out.
     """
     at = np.searchsorted(index.terms, words)
     at[at == len(index.terms)] = 0
     known = index.terms[at] == words
-    begins = np.zeros(len(words), bool)
-    for size, runs in index.runs.items():
+    at = index.term_order[at]
+    places, runs, ends = [], [], []
+    for size in index.runs.sizes:
         # Only where all words of a run are known can it be one of an item.
         all_known = known[:max(len(words) - size + 1, 0)].copy()
         for i in range(1, size):
             all_known &= known[i:i + len(all_known)]
         place = np.flatnonzero(all_known)
-        begins[place[np.isin(run_hashes(words, place, size), runs)]] = True
-    found = np.concatenate(([0], np.cumsum(begins)))
-    half = index.passage_words // 2
-    passages = np.maximum(1, -(-np.diff(first) // half) - 1)
-    text = np.repeat(np.arange(len(passages)), passages)
-    start = first[text] + half * (np.arange(len(text)) - np.repeat(np.cumsum(passages) - passages, passages))
-    end = np.minimum(start + 2 * half, first[text + 1])
-    open_ = np.flatnonzero(found[end] > found[start])
-    n_terms, n_blocks, n_items = len(index.terms), int(index.blocks.max()) + 1, len(index.item_ids)
+        hashes = run_hashes(words, place, size)
+        run = np.minimum(np.searchsorted(index.runs.hashes, hashes), len(index.runs.hashes) - 1)
+        same = index.runs.hashes[run] == hashes
+        places.append(place[same])
+        runs.append(run[same])
+        ends.append(place[same] + size)
+    order = np.argsort(np.concatenate(places), kind="stable")
+    place, run, run_end = (np.concatenate(x)[order] for x in (places, runs, ends))
+
+    text, start, end = _passages(first, index.passage_words)
+    n_terms, n_items, n_runs = len(index.terms), len(index.item_ids), len(index.runs.hashes)
     step = max(1, PASSAGE_SCORES // n_items)
-    for k in (open_[i:i + step] for i in range(0, len(open_), step)):
-        size = end[k] - start[k]
-        owner = np.repeat(np.arange(len(k)), size)
-        place = np.arange(len(owner)) + np.repeat(start[k] - np.cumsum(size) + size, size)
-        owner, term = np.divmod(np.unique((owner * n_terms + at[place])[known[place]]), n_terms)
-        spot, of = _postings(index.block_starts, term)
-        reach = np.bincount(owner[of] * n_blocks + index.blocks[spot], index.block_weights[spot], len(k) * n_blocks) >= 1
-        some = reach.reshape(len(k), n_blocks).any(axis=1)[owner]
-        spot, of = _postings(index.starts, term[some])
-        passage, item = owner[some][of], index.items[spot]
-        inside = reach[passage * n_blocks + item // BLOCK_ITEMS]
-        scores = np.bincount((passage * n_items + item)[inside], index.weights[spot[inside]])
-        for hit in np.flatnonzero(scores >= 1):
-            passage_no, item_no = divmod(int(hit), n_items)
-            j = k[passage_no]
-            yield int(text[j]), int(start[j]), int(end[j]), item_no, float(scores[hit] * index.least[item_no])
-
-
-def overlaps(index: ItemIndex, item: int, passage: np.ndarray) -> tuple[float, float]:
-    """Shares of the question's and of the answer's word runs that the passage has."""
-    words, cut = index.words[item], index.answer_from[item]
-    shares = []
-    for part in (words[:cut], words[cut:]):
-        runs = shingles(part, RUN_WORDS)
-        have = shingles(passage, min(RUN_WORDS, max(len(part), 1)))
-        shares.append(float(np.isin(runs, have).mean()) if len(runs) else 0.0)
-    return shares[0], shares[1]
+    for k in (slice(i, i + step) for i in range(0, len(text), step)):
+        n = len(text[k])
+        spot, owner = _members(start[k], end[k])
+        spot, owner = spot[known[spot]], owner[known[spot]]
+        owner, term = np.divmod(_distinct(owner * n_terms + at[spot]), n_terms)
+        scores = score_passages(index, owner, term, n)
+        enough = scores >= 1
+
+        spot, owner = _members(np.searchsorted(place, start[k]), np.searchsorted(place, end[k]))
+        inside = (run_end[spot] <= end[k][owner]) & enough.any(axis=1)[owner]
+        owner, there = np.divmod(_distinct(owner[inside] * n_runs + run[spot[inside]]), n_runs)
+        spot, of = _postings(index.runs.starts, there)
+        shared = np.bincount(owner[of] * 2 * n_items + index.runs.parts[spot], minlength=2 * n * n_items).reshape(n, n_items, 2)
+        passage, item = np.nonzero(enough & shared.any(axis=2))
+        shares = shared[passage, item] / np.maximum(index.runs.per_part.reshape(-1, 2)[item], 1)
+        yield text[k][passage], item, scores[passage, item] * index.least[item], shares[:, 0], shares[:, 1]
 
 
 FOUND = "contaminated boolean, item_ids array<long>, score double, question_overlap double, answer_overlap double"
@@ -232,13 +299,14 @@ def _scan(docs: DataFrame, index: ItemIndex | None, least: float) -> DataFrame:
             words, first = _words(data, offsets)
             items: dict[int, set] = {}
             best = np.zeros((batch.num_rows, 3))
-            for text, start, end, item, score in retrieve(index, words, first) if index else ():
-                question, answer = overlaps(index, item, words[start:end])
-                long_answer = len(index.words[item]) - index.answer_from[item] >= LEAST_ANSWER_WORDS
-                telling = index.answer_from[item] >= RUN_WORDS or score >= least
-                if (telling and question >= LEAST_OVERLAP) or (long_answer and answer >= LEAST_OVERLAP):
-                    items.setdefault(text, set()).add(int(index.item_ids[item]))
-                    best[text] = max(tuple(best[text]), (score, question, answer))
+            for text, item, *measures in retrieve(index, words, first) if index else ():
+                score, question, answer = measures
+                long_answer = index.lengths[item] - index.answer_from[item] >= LEAST_ANSWER_WORDS
+                telling = (index.answer_from[item] >= RUN_WORDS) | (score >= least)
+                has = (telling & (question >= LEAST_OVERLAP)) | (long_answer & (answer >= LEAST_OVERLAP))
+                for i in np.flatnonzero(has):
+                    items.setdefault(int(text[i]), set()).add(int(index.item_ids[item[i]]))
+                    best[text[i]] = max(tuple(best[text[i]]), tuple(m[i] for m in measures))
             found = [sorted(items.get(i, ())) for i in range(batch.num_rows)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([bool(x) for x in found]), pa.array(found, pa.list_(pa.int64())),
