@@ -6,6 +6,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ LEAST_PERCENT = 80
 # Shingles are counted in bins of their hash; the counts only set the order, so sharing one is harmless.
 BIN_BITS = 18
 BIN_PART = 1 << 12
+# In a large corpus every bin is full.  Shingles of prefixes that bring together more sets than COMMON_SETS are
+# therefore counted exactly and moved to the end of the order, at most COMMON_MOST in each of COMMON_STEPS steps.
+COMMON_SETS = 1000
+COMMON_MOST = 1_000_000
+COMMON_STEPS = 3
 # Smallest hashes under so many orders find most links of large groups before the full join.
 FIRSTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 _CUTS = (np.arange(1, 16, dtype=np.uint64) << np.uint64(60))
@@ -66,9 +72,20 @@ def _bin_counts(scanned: DataFrame) -> np.ndarray:
     return counts
 
 
-def _prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
+def rare_first(found: np.ndarray, counts: np.ndarray, common: np.ndarray, sets: np.ndarray) -> np.ndarray:
+    """Order of shingles from rare to frequent; the sorted ``common`` ones come last, by the ``sets`` that have them."""
+    keys = [found, counts[_bins(found)]]
+    if len(common):
+        at = np.minimum(np.searchsorted(common, found), len(common) - 1)
+        keys.append(np.where(common[at] == found, sets[at], 0))
+    return np.lexsort(keys)
+
+
+def _prefixes(docs: DataFrame, counts: np.ndarray, common: pd.Series) -> DataFrame:
     """The rarest shingles of each set: two sets that are alike share one of them."""
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
+    tokens = common.index.to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(tokens)
+    shared = docs.sparkSession.sparkContext.broadcast((counts, tokens[order], common.to_numpy(np.int64)[order]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in slices(batches):
@@ -79,7 +96,7 @@ def _prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                 n = len(found)
                 sizes.append(n)
                 length = n - (LEAST_PERCENT * n + 99) // 100 + 1 if n else 0
-                tokens.append(found[np.lexsort((found, shared.value[_bins(found)]))[:length]].view(np.int64))
+                tokens.append(found[rare_first(found, *shared.value)[:length]].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int32()), pa.array(tokens, pa.list_(pa.int64()))],
                 names=["doc_id", "n", "tokens"])
@@ -132,23 +149,62 @@ def _first_pairs(classes: DataFrame) -> DataFrame:
             .select("a", F.col("rep").alias("b")).distinct())
 
 
-def _other_pairs(prefixes: DataFrame) -> DataFrame:
-    """Pairs of different groups that may still be alike, each once.
+def _meetings(prefixes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Places in prefixes of the tokens that two groups share, and these tokens.
 
-    ``prefixes`` has ``rep, label, n, tokens``.  Only tokens that two groups share matter.  The
-    group with most sets at a token is never paired with itself, so a large group costs one
-    pass and no square.  Before its first common token a pair has nothing in common, so what is
-    left of both sets from there on must be enough; a set that falls short of that even with the
-    smallest set at a token is not joined there.  A pair's common tokens and the last place they
-    reach bound its overlap.
+    ``prefixes`` has ``rep, label, n, tokens``.  Each token comes with its ``main`` group, which has most
+    sets there, the ``least`` size of a set, and the number of sets of ``others`` than the main group.
     """
     rows = prefixes.select("rep", "label", "n", F.posexplode("tokens").alias("at", "token"))
     shared = rows.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     shared = cut_lineage(shared.select("token"))
     rows = cut_lineage(maybe_in(rows, ["token"], shared).join(shared, "token"))
-    main = (rows.groupBy("token", "label").agg(F.count("*").alias("count"), F.min("n").alias("least"))
-            .groupBy("token").agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.min("least").alias("least")))
-    rows = (rows.join(main, "token")
+    tokens = (rows.groupBy("token", "label").agg(F.count("*").alias("count"), F.min("n").alias("least"))
+              .groupBy("token").agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.min("least").alias("least"),
+                                    (F.sum("count") - F.max("count")).alias("others")))
+    return rows, cut_lineage(tokens)
+
+
+def _rare_meetings(docs: DataFrame, counts: np.ndarray, labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`_meetings` of the sets in ``labelled``, after common shingles left the prefixes where others can stand in.
+
+    Only sets with a newly found common shingle in their prefix get a new one: in all others no
+    shingle of the prefix changes its place.
+    """
+    common = pd.Series(dtype=np.int64)
+
+    def prefixes_of(texts: DataFrame) -> DataFrame:
+        return (_prefixes(texts, counts, common).where("n > 0").join(labelled, F.col("doc_id") == F.col("rep"))
+                .select("rep", "label", "n", "tokens"))
+
+    prefixes = cut_lineage(prefixes_of(docs))
+    rows, tokens = _meetings(prefixes)
+    for _ in range(COMMON_STEPS):
+        # No more than COMMON_MOST tokens can have so large a share of all rows.
+        often = tokens.where(F.col("others") > max(COMMON_SETS, rows.count() // COMMON_MOST)).select("token", "others")
+        new = often.toPandas().set_index("token")["others"]
+        new = new[~new.index.isin(common.index)]
+        if new.empty:
+            break
+        common = pd.concat([common, new])
+        found = docs.sparkSession.createDataFrame(pd.DataFrame({"token": new.index}), "token long")
+        again = cut_lineage(rows.join(F.broadcast(found), "token").select("rep").distinct())
+        redone = prefixes_of(maybe_in(docs, ["doc_id"], again.select(F.col("rep").alias("doc_id")))).join(again, "rep")
+        prefixes = cut_lineage(prefixes.join(again, "rep", "left_anti").unionByName(redone))
+        rows, tokens = _meetings(prefixes)
+    return rows, tokens
+
+
+def _other_pairs(rows: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Pairs of different groups that may still be alike, each once, from what :func:`_meetings` returns.
+
+    The group with most sets at a token is never paired with itself, so a large group costs one
+    pass and no square.  Before its first common token a pair has nothing in common, so what is
+    left of both sets from there on must be enough; a set that falls short of that even with the
+    smallest set at a token is not joined there.  A pair's common tokens and the last place they
+    reach bound its overlap.
+    """
+    rows = (rows.join(tokens.drop("others"), "token")
             .where(f"{100 + LEAST_PERCENT} * (n - at) >= {LEAST_PERCENT} * (n + least)"))
     one, two = rows.where("label != main").alias("one"), rows.alias("two")
     fits = (F.expr("one.token = two.token and one.label != two.label")
@@ -181,13 +237,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     rows = scanned.where("part is null").select("doc_id", "n_shingles", "set_key", "firsts")
     classes = cut_lineage(rows.where("set_key is not null and doc_id is not null").groupBy("set_key")
                           .agg(F.min("doc_id").alias("rep"), F.first("firsts").alias("firsts")))
-    links = _verify(docs, _first_pairs(classes))
+    tried = cut_lineage(_first_pairs(classes))
+    links = _verify(docs, tried)
     groups = cut_lineage(connected_components(links))
     labelled = (classes.join(groups, F.col("rep") == F.col("node"), "left")
                 .select("rep", F.coalesce("root", "rep").alias("label")))
-    prefixes = _prefixes(docs, _bin_counts(scanned)).where("n > 0")
-    prefixes = cut_lineage(prefixes.join(labelled, F.col("doc_id") == F.col("rep")).select("rep", "label", "n", "tokens"))
-    links = links.unionByName(_verify(docs, cut_lineage(_other_pairs(prefixes))))
+    pairs = _other_pairs(*_rare_meetings(docs, _bin_counts(scanned), labelled)).join(tried, ["a", "b"], "left_anti")
+    links = links.unionByName(_verify(docs, cut_lineage(pairs)))
     roots = connected_components(links)
     final = (classes.join(roots, F.col("rep") == F.col("node"), "left")
              .select("set_key", F.coalesce("root", "rep").alias("component_id")))

@@ -68,7 +68,14 @@ def test_exact_copies(docs, texts):
     assert sorted(r.doc_id for r in left.collect()) == sorted(last.values())
 
 
-def test_similar_documents(docs, texts):
+@pytest.mark.parametrize("full_bins", [False, True])
+def test_similar_documents(docs, texts, full_bins, monkeypatch):
+    """Also where bins tell nothing, as in a very large corpus, and common shingles are found in the prefixes."""
+    moved, prefixes = [], similar_sets._prefixes
+    monkeypatch.setattr(similar_sets, "_prefixes", lambda d, n, common: moved.append(len(common)) or prefixes(d, n, common))
+    if full_bins:
+        monkeypatch.setattr(similar_sets, "COMMON_SETS", 3)
+        monkeypatch.setattr(similar_sets, "_bin_counts", lambda _: np.ones(1 << similar_sets.BIN_BITS, np.int64))
     sets = []
     for t in texts:
         w = "".join(c.lower() if c < "\x80" else c for c in t or "").split()
@@ -82,6 +89,7 @@ def test_similar_documents(docs, texts):
     rows = similar_sets.similar_documents(docs).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {
         i: (len(sets[i]), root[i]) for i in range(len(texts))}
+    assert (max(moved) > 0) == full_bins
 
 
 @pytest.mark.parametrize("spread", [4000, 1])
