@@ -10,7 +10,6 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,15 +69,15 @@ def latest(flags: np.ndarray, known: np.ndarray, before: bool) -> np.ndarray:
     return np.where(at < 0, before, flags[at])
 
 
-def sequence_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def sequence_features(batches: Iterator[dict[str, np.ndarray]]) -> tuple:
     """One row of ``SEQUENCE_SCHEMA`` from one applicant's entries, which come in time order."""
     applications = approved = while_overdue = after_refusal = 0
     refusals = overdue_days = longest_refusals = longest_overdue = 0
     is_overdue = was_refused = False
     applicant = None
     for batch in batches:
-        applicant = batch["SK_ID_CURR"].iloc[0]
-        kind, overdue, refused = (batch[c].to_numpy() for c in ("kind", "overdue", "refused"))
+        applicant = int(batch["SK_ID_CURR"][0])
+        kind, overdue, refused = (batch[c] for c in ("kind", "overdue", "refused"))
         asked, paid = kind == APPLICATION, kind == REPAYMENT
         applications += int(asked.sum())
         approved += int(batch["approved"].sum())
@@ -91,5 +90,4 @@ def sequence_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         after_refusal += int(((kind == OUTSIDE_LOAN) & refused_then).sum())
         is_overdue, was_refused = bool(overdue_then[-1]), bool(refused_then[-1])
     share = approved / applications if applications else None
-    yield pd.DataFrame([[applicant, applications, share, longest_refusals, longest_overdue, while_overdue, after_refusal]],
-                       columns=[c.split()[0] for c in SEQUENCE_SCHEMA.split(", ")]).astype({"approved_share": "float64"})
+    return applicant, applications, share, longest_refusals, longest_overdue, while_overdue, after_refusal
