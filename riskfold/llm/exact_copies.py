@@ -71,7 +71,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     same = F.col("doc_id").eqNullSafe(F.col("_again"))
     winners = (found.where("kept").join(ids, same, "left_semi")
                .select(F.col("doc_id").alias("_stay"), F.col("digest").alias("_digest")))
-    one_each = (docs.join(ids, same, "left_semi").withColumn("_text", F.sha2(text_or_empty(), 256))
+    one_each = (maybe_in(docs, ["doc_id"], repeated).join(ids, same, "left_semi").withColumn("_text", F.sha2(text_or_empty(), 256))
                 .join(winners, F.col("doc_id").eqNullSafe(F.col("_stay"))
                       & (F.col("_digest").isNull() | (F.col("_digest") == F.col("_text"))), "left_semi")
                 .dropDuplicates(["doc_id", "_text"]).drop("_text"))

@@ -306,3 +306,11 @@ def test_long_copyright_notices(spark):
     rows = [(1, f"{holders}\n\n{mit}"), (2, f"{holders} {' '.join(mit.split())}"), (3, "x copyright (c) 2020 " * 20000)]
     found = licenses.match_licenses(spark.createDataFrame(rows, "doc_id long, text string"), licenses.known_licenses(spark))
     assert {r.doc_id: r.license_id for r in found.collect()} == {1: "MIT", 2: "MIT", 3: None}
+
+
+def test_dropping_copies_moves_only_texts_whose_id_repeats(spark, monkeypatch):
+    filtered, keep = [], exact_copies.maybe_in
+    monkeypatch.setattr(exact_copies, "maybe_in", lambda df, keys, wanted: filtered.append(df.columns) or keep(df, keys, wanted))
+    docs = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a"), (3, "b"), (None, "c"), (None, "c"), (2, "d")], "doc_id long, text string")
+    left = exact_copies.drop_copies(docs).collect()
+    assert sorted(map(tuple, left), key=str) == [(2, "a"), (2, "d"), (3, "b"), (None, "c")] and ["doc_id", "text"] in filtered
