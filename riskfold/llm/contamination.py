@@ -16,7 +16,7 @@ from riskfold.llm.text_arrays import LOWER, PrefixHashes, run_hashes, shingles,
 from riskfold.session import cut_lineage
 
 K1, B = 1.2, 0.75
-# Scores held at once while passages are compared with items.
+# Scores and postings held at once while passages are compared with items; one passage may need more.
 PASSAGE_SCORES = 1 << 20
 BLOCK_ITEMS = 32
 # One index holds so many bytes of item texts; more items make more indexes, each run over all texts.
@@ -200,6 +200,13 @@ def _passages(first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.
     return text, start, np.minimum(start + 2 * half, first[text + 1])
 
 
+def _shares(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Cuts a row of things into slices whose ``sizes`` add up to about ``most``."""
+    total = np.cumsum(sizes)
+    cuts = np.flatnonzero(np.diff(total // most)) + 1
+    return (slice(i, j) for i, j in zip([0, *cuts], [*cuts, len(sizes)]) if i < j)
+
+
 def _members(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All places from each ``start`` to its ``end``, and which of the ranges each belongs to."""
     size = end - start
@@ -269,8 +276,9 @@ def retrieve(index: ItemIndex, words: np.ndarray, first: np.ndarray) -> Iterator
 
     text, start, end = _passages(first, index.passage_words)
     n_terms, n_items, n_runs = len(index.terms), len(index.item_ids), len(index.runs.hashes)
-    step = max(1, PASSAGE_SCORES // n_items)
-    for k in (slice(i, i + step) for i in range(0, len(text), step)):
+    # A word brings as many postings as there are items that have it.
+    postings = np.concatenate(([0], np.cumsum(np.where(known, np.diff(index.starts)[at], 0))))
+    for k in _shares(postings[end] - postings[start] + n_items, PASSAGE_SCORES):
         n = len(text[k])
         spot, owner = _members(start[k], end[k])
         spot, owner = spot[known[spot]], owner[known[spot]]

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -90,6 +91,21 @@ def test_every_item_above_its_threshold_is_retrieved(items, rows):
     assert 1000 < above < len(queries) * len(items) / 2
 
 
+def test_memory_stays_bounded_where_items_share_their_words():
+    """Made-up items and texts of few different words: nearly every word of a text leads to every item."""
+    rng = random.Random(24)
+    items = pd.DataFrame([(i, " ".join(rng.choices(WORDS[:60], k=40)) + ".") for i in range(200)], columns=["item_id", "text"])
+    index = c.build_index(items)
+    texts = [" ".join(rng.choices(WORDS[:60], k=80)).encode() for _ in range(4000)] + [items["text"][7].encode()]
+    words, first = c._words(np.frombuffer(b" ".join(texts), np.uint8), np.cumsum([0, *(len(t) + 1 for t in texts[:-1]), len(texts[-1])]))
+    tracemalloc.start()
+    found = {(int(t), int(index.item_ids[i])) for text, item, *_, question, _ in c.retrieve(index, words, first)
+             for t, i, q in zip(text, item, question) if q == 1}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (4000, 7) in found and peak < 200e6
+
+
 def test_texts_with_items_are_those_of_a_plain_search(spark, items, rows):
     """A plain search looks at all pairs of passages and items, without any index."""
     size = 2 * max(len(split(t)) for _, t in items)
