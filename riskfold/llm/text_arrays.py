@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are worked on in slices of about this many bytes; one longer text is a slice of its own.
-SLICE_BYTES = 1 << 21
+# The arrays made of a slice take almost a hundred times as much memory.
+SLICE_BYTES = 1 << 19
 
 _RANDOM = np.random.default_rng(20240607)
 _BYTE_VALUE = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)

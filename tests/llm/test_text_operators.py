@@ -6,8 +6,10 @@ All texts, labels and addresses here are made up for the tests.
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from riskfold.llm import (
     toxicity,
 )
 from riskfold.llm.license_texts import LICENSE_TEXTS, whole_texts
+from riskfold.llm.text_arrays import slices
+from riskfold.llm.text_features import measure
 
 DOCS = "doc_id long, text string, lang string, source string, size string"
 _random = random.Random(5)
@@ -314,3 +318,15 @@ def test_dropping_copies_moves_only_texts_whose_id_repeats(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a"), (3, "b"), (None, "c"), (None, "c"), (2, "d")], "doc_id long, text string")
     left = exact_copies.drop_copies(docs).collect()
     assert sorted(map(tuple, left), key=str) == [(2, "a"), (2, "d"), (3, "b"), (None, "c")] and ["doc_id", "text"] in filtered
+
+
+def test_measuring_texts_takes_little_memory():
+    """The arrays made of a slice of texts fit beside those of other tasks."""
+    texts = pa.RecordBatch.from_pydict({"text": ["some words of a text, " * 50] * 4000})
+    tracemalloc.start()
+    try:
+        n = sum(len(measure(data, offsets, np.zeros(0, np.uint64))) for _, data, offsets in slices(iter([texts])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n == 4000 and peak < 100 << 20
